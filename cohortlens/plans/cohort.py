@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 
 from ..operators import fields as fl
 from ..operators import labels as lb
+from ..session import materialize
 from ..sources.sinks import write_parquet
 from ..sources.tables import Tables
 from .defaults import TARGETS, TOKEN_REPAIRS
 
 
 class FieldContext:
-    """Tables, resolved metadata and decode lookup of one delivery, built lazily."""
+    """Tables, resolved metadata and decode lookup of one delivery.
+
+    Metadata and lookup are catalogue-sized and read by several steps, so they
+    are materialised once per job.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.t = Tables(spark, base_dir)
-        self.metadata = fl.resolve_metadata(self.t.field_dictionary, self.t.field_pages)
-        self.lookup = fl.decode_lookup(self.metadata, self.t.codings, self.t.field_pages)
+        self.metadata = materialize(fl.resolve_metadata(self.t.field_dictionary, self.t.field_pages))
+        self.lookup = materialize(fl.decode_lookup(self.metadata, self.t.codings, self.t.field_pages))
 
 
 def build_field_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,6 +80,7 @@ def clean_parts(spark: SparkSession, base_dir: str, repairs: Mapping[int, Mappin
                    F.when(F.col("is_sentinel_field") & F.col("value_type").isin(*fl.NUMERIC_TYPES),
                           F.coalesce(F.col("num_value"), F.lit(-1.0))).otherwise(F.col("num_value")).alias("num_value"),
                    "text_value", "date_value", "is_sentinel_field"))
+    out = materialize(out)
     failures = typed.where("cast_failed").groupBy("field_id").agg(F.count(F.lit(1)).alias("failed_casts"))
     return {"table": out, "kept_fields": kept_fields, "kept_participants": kept_eids,
             "sentinel": sentinel, "cast_failures": failures, "metadata": ctx.metadata}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -24,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -52,3 +54,30 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
+
+
+def session_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by the session, if any."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return current.get() if current.isDefined() else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a long lineage: reliable checkpoint into the session's shared folder.
+
+    Jobs call this on intermediate tables that later steps read several times
+    (the cleaned baseline table, resolved metadata).  When the session names no
+    checkpoint folder the table is persisted instead, which keeps the plan small
+    but not the lineage short.
+    """
+    spark = df.sparkSession
+    folder = session_checkpoint_dir(spark)
+    if folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
