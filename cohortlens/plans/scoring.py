@@ -146,13 +146,20 @@ def assign_splits(rows: DataFrame, by, salt: str = "split", key: str = "eid") ->
     return ranked.withColumn("split", split).drop("rank", "group_n")
 
 
+def split_report(s: DataFrame, by=("model",)) -> DataFrame:
+    """Per ``by + split``: tune the F1 threshold on validation rows, then seven metrics on every split.
+
+    ``s`` holds ``by + (label, score, split)``.
+    """
+    by = list(by)
+    counts = cell_counts(s, by, 100, 100, extra=["split"])
+    best = best_threshold(sweep(counts.where(F.col("split") == "validation"), by, 100, 100, "ge"), by, "f1")
+    conf = metrics.confusion_from_cells(counts, best, by, extra=["split"])
+    out = metrics.with_scores(conf).join(curves.auc(s, by + ["split"]), by + ["split"], "left")
+    return out.select(*by, "split", "threshold", "auc", "f1", "balanced_accuracy", "mcc",
+                      "precision", "recall", "specificity")
+
+
 def analyse_model_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune each model's F1 threshold on validation, then report seven metrics on every split."""
-    s = assign_splits(scored_rows(spark, base_dir), ["model", "label"])
-    counts = cell_counts(s, ["model"], 100, 100, extra=["split"])
-    best = best_threshold(sweep(counts.where(F.col("split") == "validation"), ["model"], 100, 100, "ge"),
-                                  ["model"], "f1")
-    conf = metrics.confusion_from_cells(counts, best, ["model"], extra=["split"])
-    out = metrics.with_scores(conf).join(curves.auc(s, ["model", "split"]), ["model", "split"], "left")
-    return out.select("model", "split", "threshold", "auc", "f1", "balanced_accuracy", "mcc",
-                      "precision", "recall", "specificity")
+    return split_report(assign_splits(scored_rows(spark, base_dir), ["model", "label"]))
