@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (dt.datetime,)):
@@ -53,6 +55,8 @@ def same(a, b, tol=1e-9) -> bool:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and (type(a) is dt.date or type(b) is dt.date):
+        return (a.date() if isinstance(a, dt.datetime) else a) == (b.date() if isinstance(b, dt.datetime) else b)
     if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
         return len(list(a)) == len(list(b)) and all(same(x, y, tol) for x, y in zip(a, b))
     return a == b
