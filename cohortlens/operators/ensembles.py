@@ -183,40 +183,43 @@ def _moment_partials(dim: int):
     return run
 
 
-def class_moments(train: DataFrame, dim: int) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Per class: count, mean and population covariance, summed from per-partition partials.
-
-    Only ``d``- and ``d x d``-sized statistics reach the driver.
+def _sum_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    acc: dict[int, list] = {}
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            cur = acc.setdefault(int(r.label), [0.0, None, None])
+            cur[0] += r.n
+            cur[1] = np.asarray(r.s) if cur[1] is None else cur[1] + np.asarray(r.s)
+            cur[2] = np.asarray(r.ss) if cur[2] is None else cur[2] + np.asarray(r.ss)
+    for lab, (n, s, ss) in acc.items():
+        yield pd.DataFrame({"label": [lab], "n": [n], "s": [s.tolist()], "ss": [ss.tolist()]})
+
+
+def class_moments(train: DataFrame, dim: int, combine_partitions: int = 16) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Per class: count, sum and sum of outer products of the feature vectors.
+
+    Partitions emit NumPy partials; a second pass over at most
+    ``combine_partitions`` coalesced partitions sums them, so the driver reads
+    a bounded number of ``d x d`` matrices however many partitions the data has.
     """
     schema = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("n", T.DoubleType()),
                            T.StructField("s", T.ArrayType(T.DoubleType())), T.StructField("ss", T.ArrayType(T.DoubleType()))])
     rows = train.select(F.col("label").cast("int").alias("label"), vector_to_array("features").alias("x"))
     partial = rows.mapInPandas(_moment_partials(dim), schema)
-    summed = (partial.select("label", "n", F.posexplode("s").alias("i", "v"))
-              .groupBy("label", "i").agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
-    sq = (partial.select("label", F.posexplode("ss").alias("i", "v")).groupBy("label", "i").agg(F.sum("v").alias("v")))
-    out = {}
-    s_rows, ss_rows = summed.collect(), sq.collect()
-    for lab in (0, 1):
-        s = np.zeros(dim)
-        ss = np.zeros(dim * dim)
-        n_parts = [r for r in s_rows if r.label == lab]
-        if not n_parts:
-            continue
-        for r in n_parts:
-            s[r.i] = r.v
-        n = float(n_parts[0].n)
-        for r in ss_rows:
-            if r.label == lab:
-                ss[r.i] = r.v
-        out[lab] = (n, s, ss.reshape(dim, dim))
-    return out
-
-
-def discriminant(train: DataFrame, dim: int, kind: str = "lda", shrinkage: float = 0.0):
+    combined = partial.coalesce(combine_partitions).mapInPandas(_sum_partials, schema)
+    out: dict[int, list] = {}
+    for r in combined.collect():
+        cur = out.setdefault(int(r.label), [0.0, np.zeros(dim), np.zeros(dim * dim)])
+        cur[0] += r.n
+        cur[1] += np.asarray(r.s)
+        cur[2] += np.asarray(r.ss)
+    return {lab: (n, s, ss.reshape(dim, dim)) for lab, (n, s, ss) in out.items()}
+
+
+def discriminant(train: DataFrame, dim: int, kind: str = "lda", shrinkage: float = 0.0, moments: dict | None = None):
     """Gaussian discriminant scorer: pooled (``lda``) or per-class (``qda``) covariance with shrinkage."""
-    counts = {int(r.label): int(r.c) for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("c")).collect()}
-    mom = class_moments(train, dim)
+    mom = moments if moments is not None else class_moments(train, dim)
+    counts = {lab: int(v[0]) for lab, v in mom.items()}
     n = sum(counts.values())
     params = {}
     covs = {}

@@ -166,8 +166,9 @@ def train_discriminant(spark: SparkSession, base_dir: str, variants=DISCRIMINANT
     """Linear (pooled covariance) and quadratic (per-class covariance) discriminants with shrinkage."""
     sd = SplitDesign(spark, base_dir, "linear")
     parts = []
+    moments = en.class_moments(sd.train, sd.dim)
     for kind, lam in variants:
-        scorer = en.discriminant(sd.train, sd.dim, kind, lam)
+        scorer = en.discriminant(sd.train, sd.dim, kind, lam, moments=moments)
         parts.append((kind, json.dumps({"shrinkage": lam}), scorer(sd.rows)))
     return _report(parts)
 
@@ -207,7 +208,7 @@ def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFr
                 b = b.addGrid(est.getParam(k), vals)
             grid = b.build()
         cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=_f1_evaluator(),
-                            foldCol="fold", parallelism=4, seed=42)
+                            foldCol="fold", numFolds=folds, parallelism=4, seed=42)
         model = cv.fit(train)
         best = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
         params = {p.name: v for p, v in grid[best].items()}
