@@ -76,37 +76,37 @@ def _zero(c):
 
 
 def class_rows(conf: DataFrame, by: Sequence[str], imbalanced: bool = False) -> DataFrame:
-    """Per-class rows ``'0'``, ``'1'`` plus ``'macro'`` and ``'weighted'`` averages."""
+    """Per-class rows ``'0'``, ``'1'`` plus ``'macro'`` and ``'weighted'`` averages.
+
+    All four rows come from one projection of the confusion table followed by
+    an ``explode``, so the counts are computed once.
+    """
     by = list(by)
-    tp, fn, fp, tn = (F.col(c) for c in ("tp", "fn", "fp", "tn"))
+    tp, fn, fp, tn = (F.col(c).cast("double") for c in ("tp", "fn", "fp", "tn"))
+    names = ["precision", "recall"] + (["specificity"] if imbalanced else []) + ["f1"] + \
+        (["geometric_mean", "iba"] if imbalanced else [])
 
-    def cls(label, t, f_n, f_p, t_n):
+    def cls(t, f_n, f_p, t_n):
         p = _zero(ratio(t, t + f_p))
         r = _zero(ratio(t, t + f_n))
         s = _zero(ratio(t_n, t_n + f_p))
-        f1v = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-        cols = [F.lit(label).alias("row_label"), p.alias("precision"), r.alias("recall")]
-        if imbalanced:
-            cols.append(s.alias("specificity"))
-        cols.append(f1v.alias("f1"))
-        if imbalanced:
-            cols += [F.sqrt(r * s).alias("geometric_mean"), ((1 + 0.1 * (r - s)) * r * s).alias("iba")]
-        cols.append((t + f_n).cast("long").alias("support"))
-        return conf.select(*by, *cols)
-
-    one = cls("1", tp, fn, fp, tn)
-    zero = cls("0", tn, fp, fn, tp)
-    per_class = zero.unionByName(one)
-    metrics = ["precision", "recall"] + (["specificity"] if imbalanced else []) + ["f1"] + \
-        (["geometric_mean", "iba"] if imbalanced else [])
-    total = F.sum("support")
-    macro = per_class.groupBy(*by).agg(*[F.avg(m).alias(m) for m in metrics], total.cast("long").alias("support")) \
-        .withColumn("row_label", F.lit("macro"))
-    weighted = per_class.groupBy(*by).agg(
-        *[F.when(total > 0, F.sum(F.col(m) * F.col("support")) / total).otherwise(F.lit(0.0)).alias(m) for m in metrics],
-        total.cast("long").alias("support")).withColumn("row_label", F.lit("weighted"))
-    cols = by + ["row_label"] + metrics + ["support"]
-    return per_class.select(*cols).unionByName(macro.select(*cols)).unionByName(weighted.select(*cols))
+        vals = {"precision": p, "recall": r, "specificity": s,
+                "f1": F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0)),
+                "geometric_mean": F.sqrt(r * s), "iba": (1 + 0.1 * (r - s)) * r * s}
+        return {k: vals[k] for k in names}, t + f_n
+
+    one, n1 = cls(tp, fn, fp, tn)
+    zero, n0 = cls(tn, fp, fn, tp)
+    total = n0 + n1
+    macro = {k: (zero[k] + one[k]) / 2 for k in names}
+    weighted = {k: F.when(total > 0, (zero[k] * n0 + one[k] * n1) / total).otherwise(F.lit(0.0)) for k in names}
+
+    def row(label, vals, support):
+        return F.struct(F.lit(label).alias("row_label"), *[vals[k].alias(k) for k in names],
+                        support.cast("long").alias("support"))
+
+    rows = F.array(row("0", zero, n0), row("1", one, n1), row("macro", macro, total), row("weighted", weighted, total))
+    return conf.select(*by, F.explode(rows).alias("_r")).select(*by, "_r.*")
 
 
 def equal_width_bins(values: DataFrame, by: Sequence[str], value_col: str, bins: int,

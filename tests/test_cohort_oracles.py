@@ -35,3 +35,12 @@ def test_matches_reference_sql(spark, data_root, name, job, key, folder):
     expected = duck(base, reference_sql(name))
     actual = job(spark, base)
     assert_same_rows(actual, expected, key, columns=list(expected.columns), tol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_correlation_matrix_matches_reference_sql(spark, data_root, folder):
+    from cohortlens.plans import bias
+    base = os.path.join(data_root, folder)
+    expected = duck(base, reference_sql("correlation_matrix"))
+    actual = bias.correlation_matrix(spark, base)
+    assert_same_rows(actual, expected, ["var_a", "var_b"], columns=list(expected.columns), tol=1e-7)
