@@ -10,7 +10,7 @@ Each ``fit`` returns a scoring function ``rows -> rows + score``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ def calibrated_svm(train: DataFrame, C: float = 0.1, folds: int = 5, salt: str =
     pairs = []
     for k in range(folds):
         svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="weight",
-                        regParam=1.0 / (C * total_w), maxIter=200).fit(data.where(F.col("fold") != k))
+                        regParam=1.0 / (C * total_w), maxIter=100).fit(data.where(F.col("fold") != k))
         held = svc.transform(data.where(F.col("fold") == k)).select(
             vector_to_array("rawPrediction")[1].alias("margin"), "label")
         held = VectorAssembler(inputCols=["margin"], outputCol="m").transform(held)

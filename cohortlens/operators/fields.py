@@ -147,9 +147,9 @@ def typed_value(value_type: Column, value: Column) -> tuple[Column, Column, Colu
     return num_value, text_value, date_value, failed
 
 
-def validate_cells(field_values: DataFrame, metadata: DataFrame, lookup: DataFrame,
-                   token_fields: Mapping[int, Sequence[str]]) -> DataFrame:
-    """Lines that cannot be used, each once per delivered copy, with the first failing reason.
+def validation_groups(field_values: DataFrame, metadata: DataFrame, lookup: DataFrame,
+                      token_fields: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Identical delivered lines grouped, with their copy count and the failing reason of each failing copy.
 
     Reasons, in order: ``unknown_field`` (no metadata), ``duplicate`` (an
     identical earlier copy passes), ``bad_value`` (non-empty text failing its
@@ -174,17 +174,30 @@ def validate_cells(field_values: DataFrame, metadata: DataFrame, lookup: DataFra
                .when(vt == "Time", time_ok).otherwise(F.lit(True)))
     bad = v.isNotNull() & ~type_ok & ~is_token & F.col("coded").isNull()
     unknown = F.col("known").isNull()
-    n_fail = (F.when(unknown, F.col("copies"))
-              .otherwise((F.col("copies") - 1) + F.when(bad, 1).otherwise(0)))
     reasons = F.when(unknown, F.array_repeat(F.lit("unknown_field"), F.col("copies").cast("int"))).otherwise(
         F.concat(F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int")),
                  F.when(bad, F.array(F.lit("bad_value"))).otherwise(F.array().cast("array<string>"))))
-    return (j.where(n_fail > 0)
-            .select(*line_cols, F.explode(reasons).alias("reason"))
+    return j.select(*line_cols, "copies", reasons.alias("reasons"))
+
+
+def quarantined_lines(groups: DataFrame) -> DataFrame:
+    """One row per failing delivered line with its reason, from ``validation_groups`` output."""
+    line_cols = ["eid", "field_id", "instance", "array_index", "value", "delivered_at"]
+    return (groups.where(F.size("reasons") > 0)
+            .select(*line_cols, F.explode("reasons").alias("reason"))
             .select(F.col("eid").cast("long"), F.col("field_id").cast("int"), "instance", "array_index", "value",
                     "delivered_at", "reason"))
 
 
+def passed_lines(groups: DataFrame) -> DataFrame:
+    """The delivered lines that pass, unchanged, one row per passing copy."""
+    line_cols = ["eid", "field_id", "instance", "array_index", "value", "delivered_at"]
+    n_pass = (F.col("copies") - F.size("reasons")).cast("int")
+    return (groups.where(n_pass > 0)
+            .select(*line_cols, F.explode(F.array_repeat(F.lit(1), n_pass)).alias("_copy"))
+            .select(*line_cols))
+
+
 def categorise(dictionary: DataFrame, categories: DataFrame) -> DataFrame:
     """Dictionary rows with every category listing them (NULL category when none); rows distinct."""
     listed = (categories.select("cat_code", "cat_name", F.explode("field_ids").alias("field_id"))

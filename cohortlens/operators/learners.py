@@ -8,7 +8,6 @@ number of features (catalogue-sized), never the number of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array

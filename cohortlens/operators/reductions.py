@@ -14,8 +14,6 @@ every fit and every violation count is a distributed job.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame

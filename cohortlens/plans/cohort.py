@@ -45,11 +45,11 @@ def run_build_field_table(spark: SparkSession, base_dir: str, out_dir: str) -> D
     long = fl.baseline_table(ctx.t.field_values, ctx.metadata, ctx.lookup)
     names = [f"F{r.field_id}" for r in long.select("field_id").distinct().orderBy("field_id").collect()]
     participants = long.select("eid").distinct()
-    fl.wide_table(long, names, participants).write.mode("overwrite").parquet(os.path.join(out_dir, "fields"))
+    fl.wide_table(long, names, participants).write.parquet(os.path.join(out_dir, "fields"))
     (ctx.metadata.select("field_id", fl.field_name("field_id").alias("field_name"), "title", "value_type", "coding", "source")
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "metadata")))
+     .write.parquet(os.path.join(out_dir, "metadata")))
     dropped = fl.dropped_fields(ctx.t.field_values, ctx.metadata)
-    dropped.write.mode("overwrite").parquet(os.path.join(out_dir, "dropped_fields"))
+    dropped.write.parquet(os.path.join(out_dir, "dropped_fields"))
     return spark.read.parquet(os.path.join(out_dir, "dropped_fields"))
 
 
@@ -100,9 +100,9 @@ def run_clean_field_table(spark: SparkSession, base_dir: str, out_dir: str) -> D
     value = F.coalesce(F.col("num_value").cast("string"), F.col("date_value").cast("string"), F.col("text_value"))
     long = t.select("eid", fl.field_name("field_id").alias("field_name"), value.alias("value"))
     write_parquet(fl.wide_table(long, names), os.path.join(out_dir, "fields"))
-    parts["sentinel"].where("is_sentinel_field").select("field_id").write.mode("overwrite").parquet(
+    parts["sentinel"].where("is_sentinel_field").select("field_id").write.parquet(
         os.path.join(out_dir, "sentinel_fields"))
-    parts["cast_failures"].write.mode("overwrite").parquet(os.path.join(out_dir, "cast_failures"))
+    parts["cast_failures"].write.parquet(os.path.join(out_dir, "cast_failures"))
     return spark.read.parquet(os.path.join(out_dir, "cast_failures"))
 
 
@@ -111,27 +111,18 @@ def validate_field_cells(spark: SparkSession, base_dir: str,
     """Delivered lines set aside, each with its first failing reason."""
     ctx = FieldContext(spark, base_dir)
     tokens = {k: list(v) for k, v in repairs.items()}
-    return fl.validate_cells(ctx.t.field_values, ctx.metadata, ctx.lookup, tokens)
+    return fl.quarantined_lines(fl.validation_groups(ctx.t.field_values, ctx.metadata, ctx.lookup, tokens))
 
 
-def run_validate_field_cells(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def run_validate_field_cells(spark: SparkSession, base_dir: str, out_dir: str,
+                             repairs: Mapping[int, Mapping[str, str]] = TOKEN_REPAIRS) -> DataFrame:
     """Write the quarantine table and the passing lines; return failure counts per field and reason."""
     ctx = FieldContext(spark, base_dir)
-    bad = validate_field_cells(spark, base_dir)
-    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    tokens = {k: list(v) for k, v in repairs.items()}
+    groups = materialize(fl.validation_groups(ctx.t.field_values, ctx.metadata, ctx.lookup, tokens))
+    fl.quarantined_lines(groups).write.parquet(os.path.join(out_dir, "quarantine"))
+    fl.passed_lines(groups).write.parquet(os.path.join(out_dir, "passed"))
     quarantined = spark.read.parquet(os.path.join(out_dir, "quarantine"))
-    line = ["eid", "field_id", "instance", "array_index", "value", "delivered_at"]
-    fv = ctx.t.field_values
-    # Each quarantined row removes one delivered copy of its line.
-    from pyspark.sql import Window
-    w = Window.partitionBy(*line).orderBy(F.lit(1))
-    numbered = fv.withColumn("_copy", F.row_number().over(w))
-    q_counts = quarantined.groupBy(*line).agg(F.count(F.lit(1)).alias("_q"))
-    total = fv.groupBy(*line).agg(F.count(F.lit(1)).alias("_n"))
-    keep = (numbered.join(q_counts, line, "left").join(total, line, "inner")
-            .where(F.col("_copy") <= F.col("_n") - F.coalesce(F.col("_q"), F.lit(0)))
-            .select(*line))
-    keep.write.mode("overwrite").parquet(os.path.join(out_dir, "passed"))
     return quarantined.groupBy("field_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -167,7 +158,7 @@ def run_incident_disease_labels(spark: SparkSession, base_dir: str, out_dir: str
                                 targets: Sequence[str] = TARGETS) -> list[str]:
     """Write one label table per target under ``out_dir/<target>``; returns the targets written."""
     labels = incident_disease_labels(spark, base_dir, targets)
-    labels.write.mode("overwrite").partitionBy("target").parquet(out_dir)
+    labels.write.partitionBy("target").parquet(out_dir)
     return sorted(r.target for r in spark.read.parquet(out_dir).select("target").distinct().collect())
 
 

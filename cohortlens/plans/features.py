@@ -171,8 +171,8 @@ def preprocess(spark: SparkSession, base_dir: str, route: str | None = None) ->
 def run_preprocess(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the matrix and the fitted statistics (levels, medians, modes, ranges) for scoring new rows."""
     p = preprocess_parts(spark, base_dir)
-    p["matrix"].write.mode("overwrite").parquet(os.path.join(out_dir, "matrix"))
-    p["stats"].write.mode("overwrite").parquet(os.path.join(out_dir, "fitted_stats"))
+    p["matrix"].write.parquet(os.path.join(out_dir, "matrix"))
+    p["stats"].write.parquet(os.path.join(out_dir, "fitted_stats"))
     return spark.read.parquet(os.path.join(out_dir, "fitted_stats"))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def stratified_split(spark: SparkSession, base_dir: str, target: str = "I10") ->
 
 def run_stratified_split(spark: SparkSession, base_dir: str, out_dir: str, target: str = "I10") -> DataFrame:
     """Persist the split once so every later job reads the same rows."""
-    stratified_split(spark, base_dir, target).write.mode("overwrite").parquet(out_dir)
+    stratified_split(spark, base_dir, target).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -7,8 +7,6 @@ threshold on ties) and then applied as ``score > t``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ def scored_cohort(spark: SparkSession, base_dir: str, attributes=ATTRIBUTES) ->
 
 def run_scored_cohort(spark: SparkSession, base_dir: str, out_path: str, attributes=ATTRIBUTES) -> DataFrame:
     """Persist the scored cohort as Parquet for later audits and return the stored table."""
-    scored_cohort(spark, base_dir, attributes).write.mode("overwrite").parquet(out_path)
+    scored_cohort(spark, base_dir, attributes).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
@@ -261,6 +261,6 @@ def train_resampled_models(spark: SparkSession, base_dir: str, out_dir: str | No
             else:
                 model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, seed=42).fit(data)
             if out_dir:
-                model.write().overwrite().save(os.path.join(out_dir, f"{family}_{scheme}"))
+                model.write().save(os.path.join(out_dir, f"{family}_{scheme}"))
             parts.append((family, json.dumps({"resampling": scheme}), _mllib_scores(model, sd.rows)))
     return _report(parts)

@@ -4,8 +4,8 @@ The stream aggregates lines per cell key in Spark's state store -- winning
 line (latest ``delivered_at``, ties by greater trimmed value, NULL lowest),
 first and last delivery time and line count -- with **no watermark**, so a
 line months late still updates its cell.  Each micro-batch's updated keys are
-written by ``foreachBatch`` into ``<table>/batch_id=<n>`` with overwrite, which
-makes a replayed batch idempotent; the checkpoint makes a restarted query
+written by ``foreachBatch`` into a fresh ``<table>/batch_id=<n>/attempt=<id>``
+folder, and a replayed batch whose earlier attempt committed is skipped; the checkpoint makes a restarted query
 resume without losing or double-counting lines.  The current table is the
 latest row per key across the batch folders (``current_cells``).
 """
@@ -13,12 +13,14 @@ latest row per key across the batch folders (``current_cells``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
 from ..operators.cells import CELL_KEY
+from ..sources.sinks import hadoop_glob
 from ..sources.tables import SCHEMAS
 
 OUTPUT_COLUMNS = CELL_KEY + ["value", "first_delivered_at", "last_delivered_at", "line_count"]
@@ -36,8 +38,16 @@ def cell_aggregates(lines: DataFrame) -> DataFrame:
 
 
 def _upsert(table_dir: str):
+    """Write each batch once: a replayed batch whose earlier attempt committed is skipped.
+
+    Every attempt writes into its own new folder ``batch_id=<n>/attempt=<uuid>``,
+    so nothing is ever overwritten or deleted.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+        folder = os.path.join(table_dir, f"batch_id={batch_id}")
+        if hadoop_glob(batch.sparkSession, os.path.join(folder, "attempt=*", "_SUCCESS")):
+            return
+        batch.write.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
     return write
 
 
@@ -62,7 +72,7 @@ def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: s
 
 def current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed cell table: for each key, its row from the latest batch that updated it."""
-    log = spark.read.parquet(table_dir)
+    log = spark.read.option("basePath", table_dir).parquet(os.path.join(table_dir, "batch_id=*", "attempt=*"))
     latest = F.max_by(F.struct(*[F.col(c) for c in OUTPUT_COLUMNS[4:]]), F.col("batch_id")).alias("r")
     return (log.groupBy(*CELL_KEY).agg(latest)
             .select(*[F.col(c) for c in CELL_KEY], *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS[4:]]))
@@ -70,5 +80,5 @@ def current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
     """Write the current table as one snapshot (for readers that want a plain table)."""
-    current_cells(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    current_cells(spark, table_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
