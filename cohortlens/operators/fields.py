@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, match_key, parse_iso_date, parse_number
@@ -154,9 +154,16 @@ def validation_groups(field_values: DataFrame, metadata: DataFrame, lookup: Data
     Reasons, in order: ``unknown_field`` (no metadata), ``duplicate`` (an
     identical earlier copy passes), ``bad_value`` (non-empty text failing its
     declared type, unless it is a survey token of its field or a coded value).
+
+    Copies are counted per line *and input partition*, so even a line
+    delivered millions of times is split into sub-groups no larger than one
+    input partition; the passing copy belongs to the sub-group of the lowest
+    partition (a window over at most one row per input partition).
     """
     line_cols = ["eid", "field_id", "instance", "array_index", "value", "delivered_at"]
-    copies = field_values.groupBy(*line_cols).agg(F.count(F.lit(1)).alias("copies"))
+    copies = (field_values.withColumn("_part", F.spark_partition_id())
+              .groupBy(*line_cols, "_part").agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("_first", F.col("_part") == F.min("_part").over(Window.partitionBy(*line_cols))))
     meta = metadata.select("field_id", "value_type", F.lit(True).alias("known"))
     j = copies.join(meta, "field_id", "left")
     v = clean_text("value")
@@ -174,9 +181,10 @@ def validation_groups(field_values: DataFrame, metadata: DataFrame, lookup: Data
                .when(vt == "Time", time_ok).otherwise(F.lit(True)))
     bad = v.isNotNull() & ~type_ok & ~is_token & F.col("coded").isNull()
     unknown = F.col("known").isNull()
+    first = F.col("_first")
     reasons = F.when(unknown, F.array_repeat(F.lit("unknown_field"), F.col("copies").cast("int"))).otherwise(
-        F.concat(F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int")),
-                 F.when(bad, F.array(F.lit("bad_value"))).otherwise(F.array().cast("array<string>"))))
+        F.concat(F.array_repeat(F.lit("duplicate"), (F.col("copies") - F.when(first, 1).otherwise(0)).cast("int")),
+                 F.when(bad & first, F.array(F.lit("bad_value"))).otherwise(F.array().cast("array<string>"))))
     return j.select(*line_cols, "copies", reasons.alias("reasons"))
 
 

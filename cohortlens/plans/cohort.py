@@ -57,11 +57,11 @@ def clean_parts(spark: SparkSession, base_dir: str, repairs: Mapping[int, Mappin
                 min_complete: float = 0.9) -> dict:
     """The cleaning pipeline's pieces: typed long table, kept fields and the cast-failure counts."""
     ctx = FieldContext(spark, base_dir)
-    cells = fl.baseline_table(ctx.t.field_values, ctx.metadata, ctx.lookup).select("eid", "field_id", "value")
+    cells = materialize(fl.baseline_table(ctx.t.field_values, ctx.metadata, ctx.lookup).select("eid", "field_id", "value"))
     participants = cells.select("eid").distinct()
     known = {int(r.field_id) for r in ctx.metadata.select("field_id").collect()}
     active = {k: v for k, v in repairs.items() if k in known}
-    repaired = fl.repair_tokens(cells, participants, active)
+    repaired = materialize(fl.repair_tokens(cells, participants, active))
     n = participants.count()
     kept_fields = fl.complete_fields(repaired, n, min_complete)
     kept_eids = fl.complete_participants(repaired, kept_fields, min_complete)

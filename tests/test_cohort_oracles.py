@@ -44,3 +44,20 @@ def test_correlation_matrix_matches_reference_sql(spark, data_root, folder):
     expected = duck(base, reference_sql("correlation_matrix"))
     actual = bias.correlation_matrix(spark, base)
     assert_same_rows(actual, expected, ["var_a", "var_b"], columns=list(expected.columns), tol=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_build_field_table_matches_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expected = duck(base, reference_sql("build_field_table"))
+    actual = cohort.build_field_table(spark, base)
+    assert_same_rows(actual, expected, ["eid", "field_id"], columns=list(expected.columns))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_field_cells_matches_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expected = duck(base, reference_sql("validate_field_cells"))
+    actual = cohort.validate_field_cells(spark, base)
+    key = ["eid", "field_id", "instance", "array_index", "delivered_at", "reason"]
+    assert_same_rows(actual, expected, key, columns=list(expected.columns))
