@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cohortlens.plans import cohort, features, sampling
+from cohortlens.plans import cohort, features, sampling, streaming
 from tests.helpers import assert_same_rows, duck, reference_sql
 
 CASES = [
@@ -19,6 +19,10 @@ CASES = [
     ("impute_median", features.impute_median, ["eid", "field_id"]),
     ("minmax_scale", features.minmax_scale, ["eid", "field_id"]),
     ("stratified_split", sampling.stratified_split, ["eid"]),
+    ("impute_mode", features.impute_mode, ["eid", "field_id"]),
+    ("one_hot", features.one_hot, ["eid", "field_id", "level"]),
+    ("ordinal_encode", features.ordinal_encode, ["eid", "field_id"]),
+    ("ingest_field_cells_stream", streaming.ingest_field_cells_stream, ["eid", "field_id", "instance", "array_index"]),
     ("stratified_folds", sampling.stratified_folds, ["eid"]),
     ("balanced_weights", sampling.balanced_weights, ["eid"]),
     ("undersample", sampling.undersample, ["eid"]),
