@@ -12,6 +12,7 @@ from ..operators import fields as fl
 from ..operators.cells import baseline_numbers
 from ..operators.metrics import equal_width_bins, exact_quantile
 from ..sources.tables import Tables
+from ..session import materialize
 from .cohort import FieldContext, clean_parts
 
 
@@ -104,11 +105,14 @@ def preprocess_parts(spark: SparkSession, base_dir: str, routes=("linear", "tree
         "eid", "field_id", F.when(F.col("num_value") != -1, F.col("num_value")).alias("value"))
     role_rank = {"categorical": 0, "numeric": 1, "sentinel": 2}
 
-    num_filled = ft.impute_with(num, ft.medians(num), "median").select("eid", "field_id", "value")
-    sen_med = ft.medians(sen)
+    # Fitted statistics are catalogue-sized; each is computed once and reused by every branch.
+    num_med = materialize(ft.medians(num))
+    sen_med = materialize(ft.medians(sen))
+    cat_mode = materialize(ft.modes(cat))
+    num_filled = ft.impute_with(num, num_med, "median").select("eid", "field_id", "value")
     sen_filled = (sen.join(sen_med, "field_id", "left")
                   .select("eid", "field_id", F.coalesce("value", "median", F.lit(-1.0)).alias("value")))
-    cat_filled = ft.impute_with(cat, ft.modes(cat), "mode").select("eid", "field_id", "value")
+    cat_filled = ft.impute_with(cat, cat_mode, "mode").select("eid", "field_id", "value")
 
     def plain(df, r, value="value"):
         return df.select("eid", "field_id", F.lit(None).cast("string").alias("level"), F.lit(role_rank[r]).alias("_role"),
@@ -116,10 +120,10 @@ def preprocess_parts(spark: SparkSession, base_dir: str, routes=("linear", "tree
 
     out, stats = [], []
     if "linear" in routes:
-        lv = ft.one_hot_levels(cat_filled)
+        lv = materialize(ft.one_hot_levels(cat_filled))
         oh = ft.one_hot_apply(cat_filled, lv).select("eid", "field_id", "level", F.lit(0).alias("_role"), "idx",
                                                       F.col("indicator").cast("double").alias("value"))
-        num_rng, sen_rng = ft.min_max(num_filled), ft.min_max(sen_filled)
+        num_rng, sen_rng = materialize(ft.min_max(num_filled)), materialize(ft.min_max(sen_filled))
         lin = oh.unionByName(plain(ft.minmax_apply(num_filled, num_rng), "numeric")) \
             .unionByName(plain(ft.minmax_apply(sen_filled, sen_rng), "sentinel"))
         out.append(lin.withColumn("route", F.lit("linear")))
@@ -131,17 +135,17 @@ def preprocess_parts(spark: SparkSession, base_dir: str, routes=("linear", "tree
             stats.append(rng.select(F.lit("linear").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
                                     F.lit(f"{name}_max").alias("stat"), F.col("hi").alias("value")))
     if "tree" in routes:
-        levels, modal = ft.ordinal_fit(cat)
+        levels, modal = (materialize(x) for x in ft.ordinal_fit(cat))
         codes = ft.ordinal_apply(cat, levels, modal).withColumnRenamed("code", "value")
         tree = plain(codes, "categorical").unionByName(plain(num_filled, "numeric")).unionByName(plain(sen_filled, "sentinel"))
         out.append(tree.withColumn("route", F.lit("tree")))
         stats.append(levels.select(F.lit("tree").alias("route"), "field_id", "level", F.lit("level").alias("stat"),
                                    F.col("idx").cast("double").alias("value")))
-    stats.append(ft.medians(num).select(F.lit("all").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
+    stats.append(num_med.select(F.lit("all").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
                                         F.lit("median").alias("stat"), F.col("median").alias("value")))
     stats.append(sen_med.select(F.lit("all").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
                                 F.lit("sentinel_median").alias("stat"), F.col("median").alias("value")))
-    stats.append(ft.modes(cat).select(F.lit("all").alias("route"), "field_id", F.col("mode").alias("level"),
+    stats.append(cat_mode.select(F.lit("all").alias("route"), "field_id", F.col("mode").alias("level"),
                                       F.lit("mode").alias("stat"), F.lit(None).cast("double").alias("value")))
     long = out[0]
     for o in out[1:]:
