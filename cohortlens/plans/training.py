@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ensembles as en
 from ..operators import learners as ln
+from ..operators import neighbours as nn
 from ..operators import sampling as sm
 from ..session import materialize
 from .models import Design
@@ -45,6 +46,8 @@ TREE_GRID = {"impurity": ["gini", "entropy"], "maxDepth": [5, 10, 30]}
 LOGISTIC_C = [0.01, 0.1, 1.0]
 # AdaBoost round counts (evaluated on one fit of the largest).
 ADABOOST_ROUNDS = [50, 100, 200]
+# Neighbour counts of the k-nearest-neighbour vote (each with uniform and distance weights).
+KNN_K = [3, 5, 7]
 # Discriminant variants: (kind, shrinkage).
 DISCRIMINANT_VARIANTS = [("lda", 0.0), ("lda", 0.1), ("lda", 0.5), ("qda", 0.1), ("qda", 0.5)]
 
@@ -183,6 +186,25 @@ def train_logistic_grid(spark: SparkSession, base_dir: str, Cs: Sequence[float]
     return _report(parts)
 
 
+def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K, n_pivots: int = 64,
+                 block_rows: int = 4096) -> DataFrame:
+    """k-nearest-neighbour vote on the linear features, k 3, 5 or 7, uniform or distance-weighted.
+
+    One exact search for the largest k serves every candidate: the neighbours of
+    every participant (all splits) among the training rows, found by pivot
+    partitioning so that only cells that can hold a nearer row are compared.
+    """
+    sd = SplitDesign(spark, base_dir, "linear")
+    train = sd.train.select(F.col("eid").alias("tid"), F.col("label").alias("tlabel"), "features")
+    queries = sd.rows.select(F.col("eid").alias("qid"), "features")
+    found = nn.nearest_neighbours(train, queries, max(ks), n_pivots=n_pivots, block_rows=block_rows)
+    votes = nn.neighbour_vote(found, ks)
+    scored = votes.join(sd.rows.select(F.col("eid").alias("qid"), "label", "split"), "qid")
+    params = F.format_string('{"n_neighbors": %d, "weights": "%s"}', F.col("k"), F.col("weights"))
+    return split_report(scored.select(F.lit("knn").alias("model"), params.alias("params"), "label", "score", "split"),
+                        ["model", "params"])
+
+
 def _f1_evaluator():
     return MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                              metricName="fMeasureByLabel", metricLabel=1.0)
