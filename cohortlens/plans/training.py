@@ -263,7 +263,10 @@ def select_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_resampled_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resample the training rows (undersample, oversample, both) and fit logistic and forest models.
+    """Resample the training rows four ways and fit logistic and forest models on each.
+
+    Schemes: undersample to 1:1, oversample to 1:1, undersample to 1:2 then
+    oversample, and undersample to 1:2 then synthesise minority rows (SMOTE-NC).
 
     Resampling touches training rows only; validation and test are scored as
     they are.  With ``out_dir`` the fitted models are saved there.
@@ -276,7 +279,12 @@ def train_resampled_models(spark: SparkSession, base_dir: str, out_dir: str | No
         over = sm.oversample(spark, train).drop("copy")
         uo_kept, counts = sm.undersample(train, 2.0)
         both = sm.oversample(spark, uo_kept, counts).drop("copy")
-        for scheme, rows in (("undersample", under), ("oversample", over), ("under_over_sample", both)):
+        # Category columns of the route (one-hot indicators or ordinal codes) are SMOTE-NC's nominal features.
+        cats = [int(r.position) for r in sd.design.parts["positions"]
+                .where((F.col("route") == route) & (F.col("_role") == 0)).select("position").collect()]
+        smote = sm.smote_nc(spark, uo_kept, cats, counts).drop("copy")
+        for scheme, rows in (("undersample", under), ("oversample", over), ("under_over_sample", both),
+                             ("under_smote_nc", smote)):
             data = _double_label(materialize(rows))
             if family == "logistic":
                 model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200).fit(data)

@@ -78,3 +78,53 @@ def test_vote_uniform_and_distance_weights(spark):
                 want = sum(e[2] / e[0] for e in top) / sum(1 / e[0] for e in top)
             assert got[(qid, k, "distance")] == pytest.approx(want)
     assert got[(1, 3, "distance")] == 1.0
+
+
+def test_smote_nc_synthesises_from_exact_neighbours(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.sampling import smote_nc
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(60):
+        label = 1 if i % 4 == 0 else 0
+        code = float(rng.integers(0, 3))
+        num = rng.random(2).tolist()
+        if i in (4, 8):
+            code, num = 1.0, [0.25, 0.75]  # two identical minority rows
+        rows.append((i, label, [code] + num))
+    df = (spark.createDataFrame(rows, "eid long, label int, v array<double>")
+          .select("eid", "label", array_to_vector("v").alias("features")))
+    out = smote_nc(spark, df, categorical=[0], k=3)
+    got = out.select("eid", "label", "copy", F.col("features").alias("f")).collect()
+    labels = [r.label for r in got]
+    assert labels.count(0) == labels.count(1) == 45
+    assert sum(1 for r in got if r.copy == 0) == 60
+
+    mino = {eid: np.array(v) for eid, lab, v in rows if lab == 1}
+    m = np.median(np.array(list(mino.values()))[:, 1:].std(axis=0))
+
+    def dist(a, b):
+        return np.sqrt(((a[1:] - b[1:]) ** 2).sum() + (m ** 2) * (a[0] != b[0]))
+
+    def neighbours(eid):
+        ds = sorted((dist(mino[eid], v), t) for t, v in mino.items() if t != eid)
+        return [t for _, t in ds[:3]]
+
+    for r in got:
+        if r.copy == 0:
+            continue
+        base, new = mino[r.eid], np.array(r.f.toArray())
+        near = neighbours(r.eid)
+        codes = [mino[t][0] for t in near]
+        counts = {c: codes.count(c) for c in codes}
+        assert new[0] == min(c for c in counts if counts[c] == max(counts.values()))
+        on_segment = False
+        for t in near:
+            d = mino[t][1:] - base[1:]
+            s = (new[1:] - base[1:]) @ d / (d @ d) if d @ d > 0 else 0.0
+            if 0 <= s < 1 and np.allclose(base[1:] + s * d, new[1:], atol=1e-12):
+                on_segment = True
+        assert on_segment, r
