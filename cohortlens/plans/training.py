@@ -186,7 +186,7 @@ def train_logistic_grid(spark: SparkSession, base_dir: str, Cs: Sequence[float]
     return _report(parts)
 
 
-def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K, n_pivots: int = 64,
+def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K, n_pivots: int | None = None,
                  block_rows: int = 4096) -> DataFrame:
     """k-nearest-neighbour vote on the linear features, k 3, 5 or 7, uniform or distance-weighted.
 

@@ -32,7 +32,7 @@ def _rows(seed, n_train, n_query, dim):
     return train, queries
 
 
-@pytest.mark.parametrize("n_pivots,block_rows", [(4, 5), (1, 1000), (16, 3)])
+@pytest.mark.parametrize("n_pivots,block_rows", [(4, 5), (1, 1000), (16, 3), (None, 4), (None, 4096)])
 def test_exact_neighbours_match_brute_force(spark, n_pivots, block_rows):
     train, queries = _rows(3, 90, 25, 4)
     tdf = spark.createDataFrame(train, "tid long, tlabel int, features array<double>")
