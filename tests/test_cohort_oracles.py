@@ -65,3 +65,12 @@ def test_validate_field_cells_matches_reference_sql(spark, data_root, folder):
     actual = cohort.validate_field_cells(spark, base)
     key = ["eid", "field_id", "instance", "array_index", "delivered_at", "reason"]
     assert_same_rows(actual, expected, key, columns=list(expected.columns))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_proxy_features_match_reference_sql(spark, data_root, folder):
+    from cohortlens.plans import bias
+    base = os.path.join(data_root, folder)
+    expected = duck(base, reference_sql("proxy_features"))
+    actual = bias.proxy_features(spark, base)
+    assert_same_rows(actual, expected, ["flag", "rank"], columns=list(expected.columns), tol=1e-7)
