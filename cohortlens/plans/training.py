@@ -186,20 +186,25 @@ def train_logistic_grid(spark: SparkSession, base_dir: str, Cs: Sequence[float]
     return _report(parts)
 
 
-def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K, n_pivots: int | None = None,
-                 block_rows: int = 4096) -> DataFrame:
-    """k-nearest-neighbour vote on the linear features, k 3, 5 or 7, uniform or distance-weighted.
+def knn_scores(sd: SplitDesign, ks: Sequence[int] = KNN_K, n_pivots: int | None = None,
+               block_rows: int = 4096) -> DataFrame:
+    """``(eid, label, split, k, weights, score)``: the neighbour vote of every participant.
 
     One exact search for the largest k serves every candidate: the neighbours of
     every participant (all splits) among the training rows, found by pivot
     partitioning so that only cells that can hold a nearer row are compared.
     """
-    sd = SplitDesign(spark, base_dir, "linear")
     train = sd.train.select(F.col("eid").alias("tid"), F.col("label").alias("tlabel"), "features")
     queries = sd.rows.select(F.col("eid").alias("qid"), "features")
     found = nn.nearest_neighbours(train, queries, max(ks), n_pivots=n_pivots, block_rows=block_rows)
-    votes = nn.neighbour_vote(found, ks)
-    scored = votes.join(sd.rows.select(F.col("eid").alias("qid"), "label", "split"), "qid")
+    votes = nn.neighbour_vote(found, ks).withColumnRenamed("qid", "eid")
+    return votes.join(sd.rows.select("eid", "label", "split"), "eid")
+
+
+def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K, n_pivots: int | None = None,
+                 block_rows: int = 4096) -> DataFrame:
+    """k-nearest-neighbour vote on the linear features, k 3, 5 or 7, uniform or distance-weighted."""
+    scored = knn_scores(SplitDesign(spark, base_dir, "linear"), ks, n_pivots, block_rows)
     params = F.format_string('{"n_neighbors": %d, "weights": "%s"}', F.col("k"), F.col("weights"))
     return split_report(scored.select(F.lit("knn").alias("model"), params.alias("params"), "label", "score", "split"),
                         ["model", "params"])

@@ -128,3 +128,25 @@ def test_smote_nc_synthesises_from_exact_neighbours(spark):
             if 0 <= s < 1 and np.allclose(base[1:] + s * d, new[1:], atol=1e-12):
                 on_segment = True
         assert on_segment, r
+
+
+def test_knn_scores_match_brute_force_vote(spark, data_root):
+    import os
+
+    from cohortlens.plans.training import SplitDesign, knn_scores
+
+    sd = SplitDesign(spark, os.path.join(data_root, "sf0.01"), "linear")
+    rows = sd.rows.select("eid", "label", "split", "features").toPandas()
+    got = {(int(r.eid), r.k, r.weights): r.score for r in knn_scores(sd, n_pivots=4, block_rows=256).collect()}
+    X = np.vstack([v.toArray() for v in rows.features])
+    train = (rows.split == "train").to_numpy()
+    Xt, yt, tids = X[train], rows.label.to_numpy()[train], rows.eid.to_numpy()[train]
+    assert len(got) == 6 * len(rows)
+    for i, eid in enumerate(rows.eid.to_numpy()):
+        d = np.sqrt(((Xt - X[i]) ** 2).sum(1))
+        order = np.lexsort((tids, d))[:7]
+        for k in (3, 5, 7):
+            dk, yk = d[order[:k]], yt[order[:k]]
+            assert got[(int(eid), k, "uniform")] == pytest.approx(yk.mean(), abs=1e-12)
+            want = yk[dk == 0].mean() if (dk == 0).any() else (yk / dk).sum() / (1 / dk).sum()
+            assert got[(int(eid), k, "distance")] == pytest.approx(want, abs=1e-9)
