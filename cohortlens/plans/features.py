@@ -150,7 +150,21 @@ def preprocess_parts(spark: SparkSession, base_dir: str, routes=("linear", "tree
     long = out[0]
     for o in out[1:]:
         long = long.unionByName(o)
-    catalog = long.select("route", "field_id", "level", "_role", "idx").distinct()
+    # The column catalogue comes from catalogue-sized inputs (each route's fields and the fitted
+    # one-hot levels), so the row-level union is computed once, for the matrix itself.
+    fields = materialize(typed.select("role", "field_id").distinct())
+    role_col = F.create_map(*[x for r, k in role_rank.items() for x in (F.lit(r), F.lit(k))])[F.col("role")]
+    catalog_parts = []
+    for route in routes:
+        plain_fields = fields if route == "tree" else fields.where(F.col("role") != "categorical")
+        catalog_parts.append(plain_fields.select(F.lit(route).alias("route"), "field_id",
+                                                 F.lit(None).cast("string").alias("level"), role_col.alias("_role"),
+                                                 F.lit(0).alias("idx")))
+        if route == "linear":
+            catalog_parts.append(lv.select(F.lit("linear").alias("route"), "field_id", "level", F.lit(0).alias("_role"), "idx"))
+    catalog = catalog_parts[0]
+    for c in catalog_parts[1:]:
+        catalog = catalog.unionByName(c)
     w = Window.partitionBy("route").orderBy("_role", "field_id", "idx")
     positions = catalog.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
     matrix = (long.alias("l").join(positions.alias("p"),
