@@ -53,7 +53,8 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(bounds, bounds[1:]):
         if b - a >= size:
-            sets.append(np.unique(rolled[a:b - size + 1]))
+            own = np.sort(rolled[a:b - size + 1])
+            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
         elif b > a:
             whole = np.uint64(b - a)
             for w in words[a:b]:

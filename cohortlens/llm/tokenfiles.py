@@ -53,19 +53,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
      .option("parquet.enable.dictionary", "true")
      .option("parquet.block.size", row_group_bytes)
      .option("parquet.page.size", page_bytes)
-     .parquet(path))
+     .parquet(f"{path}/tokens"))
+    files = docs.sparkSession.read.schema(_ROWS).parquet(f"{path}/tokens")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    (files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+     .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+     .write.parquet(f"{path}/starts"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and token_ids of the files at ``path``.
 
-    Files store offsets from their own beginning; the few rows of per-file totals,
-    read from the metadata columns alone, turn them into offsets in the corpus.
+    Files store offsets from their own beginning; a small table beside them, one
+    row per file, turns these into offsets in the corpus.
     """
-    files = spark.read.schema(_ROWS).parquet(path)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-             .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")))
+    files = spark.read.schema(_ROWS).parquet(f"{path}/tokens")
+    bases = spark.read.schema("part int, base long").parquet(f"{path}/starts")
     return files.join(bases, "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "token_ids")
 

@@ -13,9 +13,25 @@ import pyarrow.compute as pc
 
 #: Distinct pieces a process remembers before it starts afresh (about 150 MB).
 MAX_PIECES = 1_000_000
-#: A letter or digit before an ASCII separator or mark: byte-level BPE never merges across it.
-#: The apostrophe is left out, since contractions hold together.
-_BREAK = r"([0-9A-Za-zÀ-ÖØ-öø-ɏ])([\n\t -&(-/:-@\[-`{-~])"
+_ASCII = np.arange(256)
+_SPACE = np.isin(_ASCII, [9, 10, 13, 32])
+_WORD = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+#: ASCII marks; the apostrophe is left out, since contractions hold together.
+_MARK = (_ASCII > 32) & (_ASCII < 127) & ~_WORD & (_ASCII != 39)
+#: Pieces of one line that may be encoded together, parted by line breaks.
+_SIMPLE = "^ ?[!-~À-ɏ]+$"
+_TOGETHER = 1000
+
+
+def _cuts(raw: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 text at which byte-level BPE always cuts: before white space, and between word and mark."""
+    before, after = raw[:-1], raw[1:]
+    word = _WORD[before]
+    # Accented Latin letters are two bytes, the first from C3 to C9; the signs for times and divided by are no letters.
+    lead = np.concatenate([[0], before[:-1]]) if len(before) else before
+    word |= (lead >= 0xC3) & (lead <= 0xC9) & ~((lead == 0xC3) & ((before == 0x97) | (before == 0xB7)))
+    visible = word | _MARK[before] | (before == 39)
+    return np.flatnonzero(word & _MARK[after] | visible & _SPACE[after]) + 1
 
 
 class TextEncoder:
@@ -23,8 +39,7 @@ class TextEncoder:
 
     Words repeat far more often than texts, so texts are cut at places where the
     tokenizer always cuts, and every distinct piece is encoded once.  The ids are
-    those of encoding the whole text.  Texts holding the NUL character, which
-    marks the cuts, are encoded whole.
+    those of encoding the whole text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -33,6 +48,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._reset()
 
     def _reset(self) -> None:
@@ -42,44 +58,46 @@ class TextEncoder:
         self.size = np.empty(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        start = len(self.flat) + np.cumsum(size) - size
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(size.sum()))
+        """Encode new pieces: simple ones many at a time, the others one by one."""
+        simple = pc.match_substring_regex(pa.array(pieces), pattern=_SIMPLE).to_numpy(zero_copy_only=False)
+        lines = [p for p, s in zip(pieces, simple) if s]
+        lone = [p for p, s in zip(pieces, simple) if not s]
+        joined = ["\n".join(lines[i:i + _TOGETHER]) + "\n" for i in range(0, len(lines), _TOGETHER)]
+        found = self.tokenizer.encode_batch_fast(joined + lone, add_special_tokens=False)
+        flat = np.fromiter(itertools.chain.from_iterable(e.ids for e in found[:len(joined)]), np.uint32)
+        ends = np.flatnonzero(flat == self.line_break)
+        ids = [e.ids for e in found[len(joined):]]
+        size = np.concatenate([np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, ids), np.int64, len(ids))])
+        flat = np.concatenate([flat[flat != self.line_break], np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
         base = len(self.start)
-        self.known.update((p, base + i) for i, p in enumerate(pieces))
-        self.flat = np.concatenate([self.flat, flat])
-        self.start = np.concatenate([self.start, start])
+        self.known.update(zip(itertools.chain(lines, lone), itertools.count(base)))
+        self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
+        self.flat = np.concatenate([self.flat, flat])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets at which each text's ids begin (one more at the end)."""
         if len(self.known) > MAX_PIECES:
             self._reset()
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        marked = pc.replace_substring_regex(texts, pattern=_BREAK, replacement="\\1\x00\\2")
-        for mark in (",", "."):
-            marked = pc.replace_substring(marked, pattern=f"{mark} ", replacement=f"{mark}\x00 ")
-        pieces = pc.split_pattern(marked, pattern="\x00")
-        whole = np.flatnonzero(pc.match_substring(texts, pattern="\x00").to_numpy(zero_copy_only=False))
-        if len(whole):
-            rows = pieces.to_pylist()
-            for i in whole:
-                rows[i] = [texts[int(i)].as_py()]
-            pieces = pa.array(rows, pa.large_list(pa.large_string()))
-        coded = pieces.flatten().dictionary_encode()
+        texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
+        edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:edges[-1]]
+        cut = np.zeros(edges[-1] + 1, bool)
+        cut[edges] = True
+        if len(raw):
+            cut[_cuts(raw)] = True
+        starts = np.flatnonzero(cut[edges[0]:]) + edges[0]
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), texts.buffers()[2] or pa.py_buffer(b""))
+        coded = pieces.dictionary_encode()
         names = coded.dictionary.to_pylist()
-        new = [w for w in names if w not in self.known]
-        if new:
+        if new := [w for w in names if w not in self.known]:
             self._learn(new)
-        place = np.fromiter((self.known[w] for w in names), np.int64, len(names))
+        place = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
         at = place[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else np.empty(0, np.int64)
         size = self.size[at]
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.repeat(self.start[at] - (ends - size), size) + np.arange(total)]
-        bounds = np.concatenate([[0], ends])[np.asarray(pieces.offsets) - pieces.offsets[0].as_py()]
-        return ids, bounds
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.flat[np.repeat(self.start[at] - ends[:-1], size) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(starts, edges)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -88,7 +106,7 @@ def encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
     """Cut a batch into runs of rows with about ``max_bytes`` of text each, to bound memory."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = (np.cumsum(sizes) - sizes) // max_bytes
