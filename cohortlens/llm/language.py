@@ -82,7 +82,7 @@ class LanguageModel:
         return self.languages[best], score, bool(score < self.least[best])
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids: int = 4, slack: float = 0.5) -> LanguageModel:
+def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids: int = 4, slack: float = 0.25) -> LanguageModel:
     """Learn from doc_id, ``text`` and ``lang``; rows lacking either, or any letter, take no part.
 
     Trigram weights use every row.  The centroids of a language are clustered
