@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import saved
-from cohortlens.llm.tokens import checksum, encoder, slices
+from cohortlens.llm.tokens import TextEncoder, checksum, slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Lengths are ranked within this many parts each, so that a very common length is no single task's work.
@@ -24,9 +24,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     text is empty: one piece holding the end id.
     """
     def cut(batches):
+        encoder = TextEncoder(tokenizer_file)
         for whole in batches:
             for batch in slices(whole, "text"):
-                ids, bounds = encoder(tokenizer_file).encode(batch.column("text"))
+                ids, bounds = encoder.encode(batch.column("text"))
                 rows = []
                 for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
                     own = np.append(ids[a:b], np.uint32(end_id))

@@ -8,17 +8,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import checksum, encoder, slices
+from cohortlens.llm.tokens import TextEncoder, checksum, slices
 
 _ROWS = "doc_id long, n_tokens long, part int, start_in_part long, token_ids array<int>"
 
 
 def _encode_rows(tokenizer_file: str, end_id: int):
     def encode(batches):
+        encoder = TextEncoder(tokenizer_file)
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in slices(whole, "text"):
-                ids, bounds = encoder(tokenizer_file).encode(batch.column("text"))
+                ids, bounds = encoder.encode(batch.column("text"))
                 # One end id after each document's own ids.
                 n = batch.num_rows
                 out = np.full(len(ids) + n, end_id, np.int32)

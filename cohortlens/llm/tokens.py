@@ -1,4 +1,4 @@
-"""Whole texts to token ids, encoding each distinct word once per process."""
+"""Whole texts to token ids, encoding each distinct word once per task."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct pieces a process remembers before it starts afresh (about 150 MB).
-MAX_PIECES = 1_000_000
+#: Distinct pieces that an encoder remembers before it starts afresh (about 100 MB).
+MAX_PIECES = 500_000
 _ASCII = np.arange(256)
 _SPACE = np.isin(_ASCII, [9, 10, 13, 32])
 _WORD = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -34,20 +34,27 @@ def _cuts(raw: np.ndarray) -> np.ndarray:
     return np.flatnonzero(word & _MARK[after] | visible & _SPACE[after]) + 1
 
 
+@functools.lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file of the tokenizers library.
 
     Words repeat far more often than texts, so texts are cut at places where the
     tokenizer always cuts, and every distinct piece is encoded once.  The ids are
-    those of encoding the whole text.
+    those of encoding the whole text.  Make one per task, so that the memory for
+    its pieces is free again afterwards.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._reset()
 
@@ -100,13 +107,7 @@ class TextEncoder:
         return ids, ends[np.searchsorted(starts, edges)]
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder per process and file, so that its words stay known from batch to batch."""
-    return TextEncoder(tokenizer_file)
-
-
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Cut a batch into runs of rows with about ``max_bytes`` of text each, to bound memory."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = (np.cumsum(sizes) - sizes) // max_bytes
@@ -114,6 +115,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20):
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(int(a), int(b - a))
+    pa.default_memory_pool().release_unused()
 
 
 def checksum(ids: np.ndarray) -> int:
