@@ -15,9 +15,12 @@ def clean_text(c: Column | str) -> Column:
     return F.nullif(F.trim(col_of(c)), F.lit(""))
 
 
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(c: Column | str) -> Column:
-    """Text to double; unparsable text, NaN and infinities become NULL."""
-    v = col_of(c).try_cast("double")
+    """Plain decimal text to double; other text (``12d``, ``0x1p3``, ``NaN``) and infinities become NULL."""
+    v = F.when(col_of(c).cast("string").rlike(PLAIN_NUMBER), col_of(c).try_cast("double"))
     return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(v)
 
 

@@ -44,7 +44,7 @@ def calibrated_svm(train: DataFrame, C: float = 0.1, folds: int = 5, salt: str =
     pairs = []
     for k in range(folds):
         svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="weight",
-                        regParam=1.0 / (C * total_w), maxIter=100).fit(data.where(F.col("fold") != k))
+                        regParam=1.0 / (C * total_w), maxIter=100, standardization=False).fit(data.where(F.col("fold") != k))
         held = svc.transform(data.where(F.col("fold") == k)).select(
             vector_to_array("rawPrediction")[1].alias("margin"), "label")
         held = VectorAssembler(inputCols=["margin"], outputCol="m").transform(held)
@@ -198,15 +198,15 @@ def _sum_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def class_moments(train: DataFrame, dim: int, combine_partitions: int = 16) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Per class: count, sum and sum of outer products of the feature vectors.
 
-    Partitions emit NumPy partials; a second pass over at most
-    ``combine_partitions`` coalesced partitions sums them, so the driver reads
+    Partitions emit NumPy partials, which are shuffled to
+    ``combine_partitions`` tasks and summed there, so the driver reads
     a bounded number of ``d x d`` matrices however many partitions the data has.
     """
     schema = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("n", T.DoubleType()),
                            T.StructField("s", T.ArrayType(T.DoubleType())), T.StructField("ss", T.ArrayType(T.DoubleType()))])
     rows = train.select(F.col("label").cast("int").alias("label"), vector_to_array("features").alias("x"))
     partial = rows.mapInPandas(_moment_partials(dim), schema)
-    combined = partial.coalesce(combine_partitions).mapInPandas(_sum_partials, schema)
+    combined = partial.repartition(combine_partitions).mapInPandas(_sum_partials, schema)
     out: dict[int, list] = {}
     for r in combined.collect():
         cur = out.setdefault(int(r.label), [0.0, np.zeros(dim), np.zeros(dim * dim)])

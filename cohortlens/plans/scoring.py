@@ -147,13 +147,15 @@ def assign_splits(rows: DataFrame, by, salt: str = "split", key: str = "eid") ->
 def split_report(s: DataFrame, by=("model",)) -> DataFrame:
     """Per ``by + split``: tune the F1 threshold on validation rows, then seven metrics on every split.
 
-    ``s`` holds ``by + (label, score, split)``.
+    ``s`` holds ``by + (label, score, split)``.  A group without validation rows
+    has no threshold, so only its AUC is known.
     """
     by = list(by)
     counts = cell_counts(s, by, 100, 100, extra=["split"])
     best = best_threshold(sweep(counts.where(F.col("split") == "validation"), by, 100, 100, "ge"), by, "f1")
     conf = metrics.confusion_from_cells(counts, best, by, extra=["split"])
-    out = metrics.with_scores(conf).join(curves.auc(s, by + ["split"]), by + ["split"], "left")
+    splits = counts.select(*by, "split").distinct()
+    out = splits.join(metrics.with_scores(conf), by + ["split"], "left").join(curves.auc(s, by + ["split"]), by + ["split"], "left")
     return out.select(*by, "split", "threshold", "auc", "f1", "balanced_accuracy", "mcc",
                       "precision", "recall", "specificity")
 

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import session_checkpoint_dir
+from ..sources.sinks import hadoop_glob
 from ..sources.tables import table_path
 from ..streaming.cells import current_cells, start_ingest
 
@@ -30,11 +31,11 @@ def work_folder(spark: SparkSession) -> str:
 def ingest_field_cells_stream(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
     """Stream delivered field cells into the keyed cell table and return the table once caught up."""
     work = work_folder(spark)
-    if source is None:
-        q = start_ingest(spark, base_dir, os.path.join(work, "table"), os.path.join(work, "checkpoint"),
-                         max_files_per_trigger=1, file_glob=os.path.basename(table_path(base_dir, "field_values")))
-    else:
-        q = start_ingest(spark, source, os.path.join(work, "table"), os.path.join(work, "checkpoint"),
-                         max_files_per_trigger=1)
+    table, glob = source or table_path(base_dir, "field_values"), None
+    if source is None and not hadoop_glob(spark, os.path.join(table, "*")):
+        # A table in one file is picked out of the delivery folder.
+        table, glob = base_dir, os.path.basename(table)
+    q = start_ingest(spark, table, os.path.join(work, "table"), os.path.join(work, "checkpoint"),
+                     max_files_per_trigger=1, file_glob=glob)
     q.awaitTermination()
     return current_cells(spark, os.path.join(work, "table"))

@@ -1,13 +1,13 @@
 """Keep a keyed table of field cells current while lines are delivered.
 
-The stream aggregates lines per cell key in Spark's state store -- winning
-line (latest ``delivered_at``, ties by greater trimmed value, NULL lowest),
-first and last delivery time and line count -- with **no watermark**, so a
-line months late still updates its cell.  Each micro-batch's updated keys are
-written by ``foreachBatch`` into a fresh ``<table>/batch_id=<n>/attempt=<id>``
-folder, and a replayed batch whose earlier attempt committed is skipped; the checkpoint makes a restarted query
-resume without losing or double-counting lines.  The current table is the
-latest row per key across the batch folders (``current_cells``).
+Each micro-batch aggregates its own lines per cell key -- winning line (latest
+``delivered_at``, ties by greater trimmed value, NULL lowest), first and last
+delivery time and line count -- and ``foreachBatch`` writes them into a fresh
+``<table>/batch_id=<n>/attempt=<id>`` folder.  All four merge across batches in
+any order, so the query keeps no state between them and a line months late still
+updates its cell.  A replayed batch whose earlier attempt committed is skipped;
+the checkpoint makes a restarted query resume without losing or double-counting
+lines.  ``current_cells`` merges the batches when the table is read.
 """
 
 from __future__ import annotations
@@ -47,14 +47,14 @@ def _upsert(table_dir: str):
         folder = os.path.join(table_dir, f"batch_id={batch_id}")
         if hadoop_glob(batch.sparkSession, os.path.join(folder, "attempt=*", "_SUCCESS")):
             return
-        batch.write.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
+        cell_aggregates(batch).write.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
     return write
 
 
 def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  file_glob: str | None = None):
-    """Start the ingest query over the Parquet delivery files in folder ``source``.
+    """Start the ingest query over the Parquet delivery files in folder ``source`` (a table's part files, for one).
 
     ``file_glob`` restricts the files read (for a folder shared with other tables).
     """
@@ -64,18 +64,19 @@ def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source)
-    writer = (cell_aggregates(lines).writeStream.outputMode("update")
+    writer = (lines.writeStream
               .foreachBatch(_upsert(table_dir)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed cell table: for each key, its row from the latest batch that updated it."""
+    """The keyed cell table: each key's lines merged over all batches."""
     log = spark.read.option("basePath", table_dir).parquet(os.path.join(table_dir, "batch_id=*", "attempt=*"))
-    latest = F.max_by(F.struct(*[F.col(c) for c in OUTPUT_COLUMNS[4:]]), F.col("batch_id")).alias("r")
-    return (log.groupBy(*CELL_KEY).agg(latest)
-            .select(*[F.col(c) for c in CELL_KEY], *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS[4:]]))
+    winner = F.max(F.struct("last_delivered_at", F.col("value").isNotNull().alias("has"), "value")).alias("w")
+    return (log.groupBy(*CELL_KEY)
+            .agg(winner, F.min("first_delivered_at").alias("first_delivered_at"), F.sum("line_count").alias("line_count"))
+            .select(*CELL_KEY, "w.value", "first_delivered_at", "w.last_delivered_at", "line_count"))
 
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:

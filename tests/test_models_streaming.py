@@ -11,7 +11,11 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import parse_number
 from cohortlens.operators import learners as ln
+from cohortlens.operators.ensembles import class_moments
+from cohortlens.plans.scoring import split_report
+from cohortlens.plans.streaming import ingest_field_cells_stream
 from cohortlens.streaming.cells import cell_aggregates, current_cells, start_ingest
 
 
@@ -88,3 +92,35 @@ def test_stream_resumes_and_matches_batch(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     total = got.agg(F.sum("line_count")).first()[0]
     assert total == len(fv)
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf001):
+    base = tempfile.mkdtemp(prefix="deliveries-")
+    lines = spark.read.parquet(os.path.join(sf001, "field_values.parquet")).where("eid % 7 = 0")
+    lines.repartition(3).write.parquet(os.path.join(base, "field_values.parquet"))
+    got, expected = ingest_field_cells_stream(spark, base), cell_aggregates(lines)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_discriminant_moments_equal_numpy(spark):
+    x, y = _made_up_rows(d=3, seed=5)
+    rows = spark.createDataFrame([(Vectors.dense(v.tolist()), int(c)) for v, c in zip(x, y)], ["features", "label"]).repartition(7)
+    for label, (n, s, ss) in class_moments(rows, 3, combine_partitions=2).items():
+        own = x[y == label]
+        assert n == len(own)
+        np.testing.assert_allclose(s, own.sum(0))
+        np.testing.assert_allclose(ss, own.T @ own)
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    cases = {"12": 12.0, " -1.5 ": -1.5, "1e3": 1000.0, ".5": 0.5, "12d": None, "0x1p3": None, "NaN": None, "1e999": None, "": None, None: None}
+    rows = spark.createDataFrame([(v,) for v in cases], "v string").select("v", parse_number("v").alias("n")).collect()
+    assert {r.v: r.n for r in rows} == cases
+
+
+def test_a_model_without_validation_rows_keeps_its_splits(spark):
+    rows = [("a", i % 2, i / 10, s) for i in range(8) for s in ("train", "validation")] + [("b", i % 2, i / 10, "train") for i in range(8)]
+    found = split_report(spark.createDataFrame(rows, "model string, label int, score double, split string")).collect()
+    assert {(r.model, r.split, r.threshold is None) for r in found} == {("a", "train", False), ("a", "validation", False), ("b", "train", True)}
+    assert all(r.auc is not None for r in found)
