@@ -8,14 +8,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import TextEncoder, checksum, slices
+from cohortlens.llm.tokens import checksum, lasting_encoder, slices
 
 _ROWS = "doc_id long, n_tokens long, part int, start_in_part long, token_ids array<int>"
 
 
 def _encode_rows(tokenizer_file: str, end_id: int):
     def encode(batches):
-        encoder = TextEncoder(tokenizer_file)
+        encoder = lasting_encoder(tokenizer_file)
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in slices(whole, "text"):

@@ -53,7 +53,8 @@ class TextEncoder:
     its pieces is free again afterwards.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, max_pieces: int = MAX_PIECES):
+        self.max_pieces = max_pieces
         self.tokenizer = _tokenizer(tokenizer_file)
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._reset()
@@ -84,7 +85,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets at which each text's ids begin (one more at the end)."""
-        if len(self.known) > MAX_PIECES:
+        if len(self.known) > self.max_pieces:
             self._reset()
         texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
         edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
@@ -107,6 +108,12 @@ class TextEncoder:
         return ids, ends[np.searchsorted(starts, edges)]
 
 
+@functools.lru_cache(maxsize=1)
+def lasting_encoder(tokenizer_file: str) -> TextEncoder:
+    """An encoder that a process keeps from task to task: faster for many short tasks, for about 200 MB."""
+    return TextEncoder(tokenizer_file, 2 * MAX_PIECES)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Cut a batch into runs of rows with about ``max_bytes`` of text each, to bound memory."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
