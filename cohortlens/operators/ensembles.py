@@ -1,7 +1,7 @@
 """Learners MLlib lacks, built from MLlib fits and DataFrame aggregates.
 
 * calibrated linear SVM: a sigmoid fitted on out-of-fold margins, averaged over folds;
-* balanced random forest: small forests on differently salted class-balanced samples;
+* balanced random forest: every tree sees its own class-balanced sample;
 * AdaBoost (SAMME): reweighted decision stumps, lineage cut by checkpoints;
 * linear / quadratic discriminant analysis from distributed class moments.
 
@@ -11,6 +11,7 @@ Each ``fit`` returns a scoring function ``rows -> rows + score``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -62,13 +63,17 @@ def calibrated_svm(train: DataFrame, C: float = 0.1, folds: int = 5, salt: str =
     return score
 
 
-def balanced_forest(train: DataFrame, n_forests: int = 10, trees_each: int = 10, seed: int = 42):
-    """Forests fitted on ``n_forests`` differently salted class-balanced undersamples; mean probability."""
-    models = []
-    for i in range(n_forests):
+def balanced_forest(train: DataFrame, n_trees: int = 100, seed: int = 42, parallelism: int = 8):
+    """Trees that each see their own class-balanced undersample and random features per split; mean probability."""
+    def tree(i: int):
         sample, _ = undersample(train, 1.0, salt=f"balanced_forest_{i}")
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees_each, seed=seed + i)
-        models.append(rf.fit(sample.withColumn("label", F.col("label").cast("double"))))
+        # A single tree would look at every feature by default.
+        rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1, maxDepth=10,
+                                    featureSubsetStrategy="sqrt", seed=seed + i)
+        return rf.fit(sample.withColumn("label", F.col("label").cast("double")))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models = list(pool.map(tree, range(n_trees)))
 
     def score(rows: DataFrame) -> DataFrame:
         scored, cols = rows, []

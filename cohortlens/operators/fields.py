@@ -93,6 +93,28 @@ def wide_table(long: DataFrame, field_names: Sequence[str], participants: DataFr
     return wide
 
 
+def typed_wide_table(table: DataFrame, value_types: Mapping[int, str]) -> DataFrame:
+    """One row per participant and one column ``F<id>`` per field of a cleaned table, each in its declared type."""
+    kind = {"Continuous": ("num_value", "double"), "Integer": ("num_value", "long"), "Date": ("date_value", "date")}
+    cells = table.groupBy("eid").pivot("field_id", sorted(value_types)).agg(
+        F.first(F.struct("num_value", "text_value", "date_value")))
+    columns = []
+    for i in sorted(value_types):
+        source, data_type = kind.get(value_types[i], ("text_value", "string"))
+        columns.append(F.col(f"`{i}`")[source].cast(data_type).alias(f"F{i}"))
+    return cells.select("eid", *columns)
+
+
+def repaired_value(repairs: Mapping[int, Mapping[str, str]], fill: str = "-1") -> Column:
+    """The cell's value with its field's survey tokens replaced; a missing value of a repaired field is ``fill``."""
+    if not repairs:
+        return F.col("value")
+    tokens = F.create_map(*[x for fid, found in repairs.items() for token, new in found.items()
+                            for x in (F.lit(f"{fid}|{token}"), F.lit(new))])
+    known = tokens[F.concat(F.col("field_id").cast("string"), F.lit("|"), F.col("value"))]
+    return F.when(F.col("field_id").isin(list(repairs)), F.coalesce(known, F.col("value"), F.lit(fill))).otherwise(F.col("value"))
+
+
 def repair_tokens(cells: DataFrame, participants: DataFrame, repairs: Mapping[int, Mapping[str, str]],
                   fill: str = "-1") -> DataFrame:
     """Apply per-field token maps; in repaired fields a NULL or absent value becomes ``fill``.
@@ -105,11 +127,7 @@ def repair_tokens(cells: DataFrame, participants: DataFrame, repairs: Mapping[in
     ids = sorted(repairs)
     filled = (participants.select("eid", F.explode(F.array(*[F.lit(i) for i in ids])).alias("field_id"))
               .join(cells.where(F.col("field_id").isin(ids)), ["eid", "field_id"], "left"))
-    mapping = F.create_map(*[x for fid in ids for tok, rep in repairs[fid].items()
-                             for x in (F.lit(f"{fid}|{tok}"), F.lit(rep))])
-    looked = mapping[F.concat(F.col("field_id").cast("string"), F.lit("|"), F.col("value"))]
-    value = F.coalesce(looked, F.col("value"), F.lit(fill))
-    repaired = filled.select("eid", "field_id", value.alias("value"))
+    repaired = filled.select("eid", "field_id", repaired_value(repairs, fill).alias("value"))
     return cells.where(~F.col("field_id").isin(ids)).unionByName(repaired)
 
 

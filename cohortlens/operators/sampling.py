@@ -111,7 +111,7 @@ def oversample(spark: SparkSession, rows: DataFrame, counts: dict[int, int] | No
 
 
 def smote_nc(spark: SparkSession, rows: DataFrame, categorical: list[int], counts: dict[int, int] | None = None,
-             k: int = 5, salt: str = "smote") -> DataFrame:
+             k: int = 5) -> DataFrame:
     """Original rows with ``copy = 0`` plus synthetic minority rows up to parity (SMOTE-NC).
 
     ``rows`` holds ``(eid, label, features)``; ``categorical`` lists the vector
@@ -182,9 +182,8 @@ def smote_nc(spark: SparkSession, rows: DataFrame, categorical: list[int], count
                           if cats else empty.alias("mode"))
     bases = (drawn.where(F.col("copy") > 0).select("eid", "copy", vector_to_array("features").alias("x"))
              .join(modes.withColumnRenamed("qid", "eid"), "eid", "left")
-             .withColumn("_draw", F.concat_ws(":", "eid", "copy"))
-             .withColumn("rank", (F.pmod(hash32(salt, "_draw"), F.col("n_near")) + 1).cast("int"))
-             .withColumn("step", uniform01(f"{salt}-step", "_draw")))
+             .withColumn("rank", (F.pmod(hash32("near", "copy"), F.col("n_near")) + 1).cast("int"))
+             .withColumn("step", uniform01("gap", "copy")))
     partner = near.select(F.col("qid").alias("eid"), "rank", F.col("x").alias("nx"))
     joined = bases.join(partner, ["eid", "rank"], "left")
     # slot[p] is the categorical slot of position p, or -1 for a numeric position.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import fields as fl
 from ..operators import labels as lb
-from ..session import materialize
+from ..session import materialize, small_table
 from ..sources.sinks import write_parquet
 from ..sources.tables import Tables
 from .defaults import TARGETS, TOKEN_REPAIRS
@@ -26,8 +26,8 @@ class FieldContext:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.t = Tables(spark, base_dir)
-        self.metadata = materialize(fl.resolve_metadata(self.t.field_dictionary, self.t.field_pages))
-        self.lookup = materialize(fl.decode_lookup(self.metadata, self.t.codings, self.t.field_pages))
+        self.metadata = small_table(fl.resolve_metadata(self.t.field_dictionary, self.t.field_pages))
+        self.lookup = small_table(fl.decode_lookup(self.metadata, self.t.codings, self.t.field_pages))
 
 
 def build_field_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,34 +55,32 @@ def run_build_field_table(spark: SparkSession, base_dir: str, out_dir: str) -> D
 
 def clean_parts(spark: SparkSession, base_dir: str, repairs: Mapping[int, Mapping[str, str]] = TOKEN_REPAIRS,
                 min_complete: float = 0.9) -> dict:
-    """The cleaning pipeline's pieces: typed long table, kept fields and the cast-failure counts."""
+    """The cleaning pipeline's pieces: typed long table, kept fields and the cast-failure counts.
+
+    Completeness is judged on the delivered values, before tokens are repaired.
+    """
     ctx = FieldContext(spark, base_dir)
     cells = materialize(fl.baseline_table(ctx.t.field_values, ctx.metadata, ctx.lookup).select("eid", "field_id", "value"))
     participants = cells.select("eid").distinct()
-    known = {int(r.field_id) for r in ctx.metadata.select("field_id").collect()}
-    active = {k: v for k, v in repairs.items() if k in known}
-    repaired = materialize(fl.repair_tokens(cells, participants, active))
-    n = participants.count()
-    kept_fields = fl.complete_fields(repaired, n, min_complete)
-    kept_eids = fl.complete_participants(repaired, kept_fields, min_complete)
+    kept_fields = fl.complete_fields(cells, participants.count(), min_complete)
+    kept_eids = fl.complete_participants(cells, kept_fields, min_complete)
     dense = (kept_eids.select("eid", F.explode(F.array(*[F.lit(i) for i in kept_fields]).cast("array<int>")).alias("field_id"))
-             .join(repaired, ["eid", "field_id"], "left")
+             .join(cells, ["eid", "field_id"], "left")
              .join(ctx.metadata.select("field_id", "value_type"), "field_id", "left"))
     num, text, date, failed = fl.typed_value(F.col("value_type"), F.col("value"))
-    typed = dense.select("eid", "field_id", "value_type", num.alias("num_value"), text.alias("text_value"),
-                         date.alias("date_value"), failed.alias("cast_failed"))
-    sentinel = (typed.groupBy("field_id")
-                .agg(F.max(F.when((F.col("value_type") == "Integer") & F.col("num_value").isNull(), True)
-                           .otherwise(False)).alias("has_null"))
-                .select("field_id", (F.col("has_null") | F.col("field_id").isin(list(active))).alias("is_sentinel_field")))
+    typed = materialize(dense.withColumn("value", fl.repaired_value(repairs))
+                        .select("eid", "field_id", "value_type", num.alias("num_value"), text.alias("text_value"),
+                                date.alias("date_value"), failed.alias("cast_failed")))
+    missing_integer = (F.col("value_type") == "Integer") & F.col("num_value").isNull()
+    sentinel = small_table(
+        typed.groupBy("field_id").agg(F.max(F.coalesce(missing_integer, F.lit(False))).alias("has_null"))
+        .select("field_id", (F.col("has_null") | F.col("field_id").isin(list(repairs))).alias("is_sentinel_field")))
     out = (typed.join(sentinel, "field_id", "inner")
            .select(F.col("eid").cast("long"), F.col("field_id").cast("int"),
-                   F.when(F.col("is_sentinel_field") & F.col("value_type").isin(*fl.NUMERIC_TYPES),
-                          F.coalesce(F.col("num_value"), F.lit(-1.0))).otherwise(F.col("num_value")).alias("num_value"),
+                   F.when(missing_integer, F.lit(-1.0)).otherwise(F.col("num_value")).alias("num_value"),
                    "text_value", "date_value", "is_sentinel_field"))
-    out = materialize(out)
     failures = typed.where("cast_failed").groupBy("field_id").agg(F.count(F.lit(1)).alias("failed_casts"))
-    return {"table": out, "kept_fields": kept_fields, "kept_participants": kept_eids,
+    return {"table": out, "kept_fields": kept_fields, "kept_participants": kept_eids, "participants": participants,
             "sentinel": sentinel, "cast_failures": failures, "metadata": ctx.metadata}
 
 
@@ -95,11 +93,9 @@ def clean_field_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_clean_field_table(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the typed wide table (gzip Parquet), the sentinel-field list and cast-failure counts."""
     parts = clean_parts(spark, base_dir)
-    t = parts["table"]
-    names = [f"F{i}" for i in parts["kept_fields"]]
-    value = F.coalesce(F.col("num_value").cast("string"), F.col("date_value").cast("string"), F.col("text_value"))
-    long = t.select("eid", fl.field_name("field_id").alias("field_name"), value.alias("value"))
-    write_parquet(fl.wide_table(long, names), os.path.join(out_dir, "fields"))
+    kept = parts["metadata"].where(F.col("field_id").isin(parts["kept_fields"])).select("field_id", "value_type")
+    types = {int(r.field_id): r.value_type for r in kept.collect()}
+    write_parquet(fl.typed_wide_table(parts["table"], types), os.path.join(out_dir, "fields"))
     parts["sentinel"].where("is_sentinel_field").select("field_id").write.parquet(
         os.path.join(out_dir, "sentinel_fields"))
     parts["cast_failures"].write.parquet(os.path.join(out_dir, "cast_failures"))
@@ -169,3 +165,30 @@ def align_cohort(spark: SparkSession, base_dir: str, target: str = "I10") -> Dat
     return (parts["kept_participants"].join(labels, "eid", "inner")
             .select(F.col("eid").cast("long"), F.col("label").cast("int"),
                     F.lit(len(parts["kept_fields"])).cast("int").alias("n_features")))
+
+
+def cohort_flow(spark: SparkSession, base_dir: str, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Participants and future cases that remain after each step, per target: four rows each.
+
+    Steps: delivered, in the baseline table, kept by cleaning, labelled for the target.
+    """
+    t = Tables(spark, base_dir)
+    parts = clean_parts(spark, base_dir)
+    people = (t.field_values.where(F.col("eid").isNotNull()).select("eid").distinct()
+              .join(parts["participants"].withColumn("in_2", F.lit(True)), "eid", "left")
+              .join(parts["kept_participants"].withColumn("in_3", F.lit(True)), "eid", "left")
+              .withColumn("target", F.explode(F.array(*[F.lit(x) for x in targets]))))
+    labels = incident_disease_labels(spark, base_dir, targets).select("eid", "target", "label")
+    found = people.join(labels, ["eid", "target"], "left")
+    steps = {"delivered": F.lit(True), "baseline": F.col("in_2"), "cleaned": F.col("in_3"),
+             "labelled": F.col("in_3") & F.col("label").isNotNull()}
+    counts = found.groupBy("target").agg(
+        *[F.count_if(c).alias(f"n_{s}") for s, c in steps.items()],
+        *[F.count_if(c & (F.col("label") == 1)).alias(f"p_{s}") for s, c in steps.items()])
+    # Starting from the targets keeps those that nobody reaches.
+    counts = spark.createDataFrame([(x,) for x in targets], "target string").join(counts, "target", "left").fillna(0)
+    names = list(steps)
+    rows = [F.struct(F.lit(i + 1).alias("step"), F.lit(s).alias("step_name"), F.col(f"n_{s}").alias("n_participants"),
+                     (F.col(f"n_{names[max(i - 1, 0)]}") - F.col(f"n_{s}")).alias("n_removed"),
+                     F.col(f"p_{s}").alias("positives")) for i, s in enumerate(names)]
+    return counts.select("target", F.inline(F.array(*rows)))

@@ -17,6 +17,19 @@ ATTRIBUTES = (
     ProtectedAttribute("bmi", 9210, "below", 30.0, value_name="bmi"),
 )
 
+# All seven attributes.  Besides the three above: ethnic background (field 9200, codes of the
+# White groups), skin colour (9171, very fair to light olive), country of birth (9164, United
+# Kingdom and Ireland) and a deprivation index (9189) below its 0.8-quantile.
+ALL_ATTRIBUTES = (
+    ATTRIBUTES[0],
+    ProtectedAttribute("ethnic", 9200, "in", (1001.0, 1002.0, 1003.0)),
+    ProtectedAttribute("skin", 9171, "in", (1.0, 2.0, 3.0)),
+    ProtectedAttribute("country", 9164, "in", (1.0, 2.0, 3.0, 4.0, 5.0)),
+    ProtectedAttribute("deprivation", 9189, "below_quantile", 0.8),
+    ATTRIBUTES[1],
+    ATTRIBUTES[2],
+)
+
 ATTRIBUTE_NAMES = tuple(a.name for a in ATTRIBUTES)
 
 # Diagnosis code prefixes that define the prediction targets.

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as ft
 from ..operators import fields as fl
+from ..operators import preprocessing as pp
 from ..operators.cells import baseline_numbers
 from ..operators.metrics import equal_width_bins, exact_quantile
 from ..sources.tables import Tables
-from ..session import materialize
+from ..session import small_table
 from .cohort import FieldContext, clean_parts
 
 
@@ -90,108 +91,43 @@ def ordinal_encode(spark: SparkSession, base_dir: str, fit_eids: DataFrame | Non
     return ft.ordinal_apply(dense, levels, modal).select(F.col("eid").cast("long"), F.col("field_id").cast("int"), "code")
 
 
-def preprocess_parts(spark: SparkSession, base_dir: str, routes=("linear", "tree")) -> dict:
-    """Model matrix in long form plus the fitted statistics needed to score new rows."""
+def model_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed cells of every participant and field kept by cleaning, with the field's role."""
     parts = clean_parts(spark, base_dir)
-    t, meta = parts["table"], parts["metadata"]
-    typed = t.join(meta.select("field_id", "value_type"), "field_id", "left")
-    role = (F.when(F.col("is_sentinel_field"), F.lit("sentinel"))
-            .when(F.col("value_type").isin(*fl.CATEGORICAL_TYPES), F.lit("categorical"))
-            .when(F.col("value_type") == "Continuous", F.lit("numeric")))
-    typed = typed.withColumn("role", role).where(F.col("role").isNotNull())
-    cat = typed.where(F.col("role") == "categorical").select("eid", "field_id", F.col("text_value").alias("value"))
-    num = typed.where(F.col("role") == "numeric").select("eid", "field_id", F.col("num_value").alias("value"))
-    sen = typed.where(F.col("role") == "sentinel").select(
-        "eid", "field_id", F.when(F.col("num_value") != -1, F.col("num_value")).alias("value"))
-    role_rank = {"categorical": 0, "numeric": 1, "sentinel": 2}
-
-    # Fitted statistics are catalogue-sized; each is computed once and reused by every branch.
-    num_med = materialize(ft.medians(num))
-    sen_med = materialize(ft.medians(sen))
-    cat_mode = materialize(ft.modes(cat))
-    num_filled = ft.impute_with(num, num_med, "median").select("eid", "field_id", "value")
-    sen_filled = (sen.join(sen_med, "field_id", "left")
-                  .select("eid", "field_id", F.coalesce("value", "median", F.lit(-1.0)).alias("value")))
-    cat_filled = ft.impute_with(cat, cat_mode, "mode").select("eid", "field_id", "value")
-
-    def plain(df, r, value="value"):
-        return df.select("eid", "field_id", F.lit(None).cast("string").alias("level"), F.lit(role_rank[r]).alias("_role"),
-                         F.lit(0).alias("idx"), F.col(value).cast("double").alias("value"))
-
-    out, stats = [], []
-    if "linear" in routes:
-        lv = materialize(ft.one_hot_levels(cat_filled))
-        oh = ft.one_hot_apply(cat_filled, lv).select("eid", "field_id", "level", F.lit(0).alias("_role"), "idx",
-                                                      F.col("indicator").cast("double").alias("value"))
-        num_rng, sen_rng = materialize(ft.min_max(num_filled)), materialize(ft.min_max(sen_filled))
-        lin = oh.unionByName(plain(ft.minmax_apply(num_filled, num_rng), "numeric")) \
-            .unionByName(plain(ft.minmax_apply(sen_filled, sen_rng), "sentinel"))
-        out.append(lin.withColumn("route", F.lit("linear")))
-        stats.append(lv.select(F.lit("linear").alias("route"), "field_id", "level", F.lit("level").alias("stat"),
-                               F.col("idx").cast("double").alias("value")))
-        for name, rng in (("numeric", num_rng), ("sentinel", sen_rng)):
-            stats.append(rng.select(F.lit("linear").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
-                                    F.lit(f"{name}_min").alias("stat"), F.col("lo").alias("value")))
-            stats.append(rng.select(F.lit("linear").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
-                                    F.lit(f"{name}_max").alias("stat"), F.col("hi").alias("value")))
-    if "tree" in routes:
-        levels, modal = (materialize(x) for x in ft.ordinal_fit(cat))
-        codes = ft.ordinal_apply(cat, levels, modal).withColumnRenamed("code", "value")
-        tree = plain(codes, "categorical").unionByName(plain(num_filled, "numeric")).unionByName(plain(sen_filled, "sentinel"))
-        out.append(tree.withColumn("route", F.lit("tree")))
-        stats.append(levels.select(F.lit("tree").alias("route"), "field_id", "level", F.lit("level").alias("stat"),
-                                   F.col("idx").cast("double").alias("value")))
-    stats.append(num_med.select(F.lit("all").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
-                                        F.lit("median").alias("stat"), F.col("median").alias("value")))
-    stats.append(sen_med.select(F.lit("all").alias("route"), "field_id", F.lit(None).cast("string").alias("level"),
-                                F.lit("sentinel_median").alias("stat"), F.col("median").alias("value")))
-    stats.append(cat_mode.select(F.lit("all").alias("route"), "field_id", F.col("mode").alias("level"),
-                                      F.lit("mode").alias("stat"), F.lit(None).cast("double").alias("value")))
-    long = out[0]
-    for o in out[1:]:
-        long = long.unionByName(o)
-    # The column catalogue comes from catalogue-sized inputs (each route's fields and the fitted
-    # one-hot levels), so the row-level union is computed once, for the matrix itself.
-    fields = materialize(typed.select("role", "field_id").distinct())
-    role_col = F.create_map(*[x for r, k in role_rank.items() for x in (F.lit(r), F.lit(k))])[F.col("role")]
-    catalog_parts = []
-    for route in routes:
-        plain_fields = fields if route == "tree" else fields.where(F.col("role") != "categorical")
-        catalog_parts.append(plain_fields.select(F.lit(route).alias("route"), "field_id",
-                                                 F.lit(None).cast("string").alias("level"), role_col.alias("_role"),
-                                                 F.lit(0).alias("idx")))
-        if route == "linear":
-            catalog_parts.append(lv.select(F.lit("linear").alias("route"), "field_id", "level", F.lit(0).alias("_role"), "idx"))
-    catalog = catalog_parts[0]
-    for c in catalog_parts[1:]:
-        catalog = catalog.unionByName(c)
-    w = Window.partitionBy("route").orderBy("_role", "field_id", "idx")
-    positions = catalog.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-    matrix = (long.alias("l").join(positions.alias("p"),
-                                   (F.col("l.route") == F.col("p.route")) & (F.col("l.field_id") == F.col("p.field_id"))
-                                   & F.col("l.level").eqNullSafe(F.col("p.level")), "inner")
-              .select(F.col("l.route").alias("route"), F.col("l.eid").cast("long").alias("eid"),
-                      F.when(F.col("l.level").isNull(), fl.field_name(F.col("l.field_id")))
-                      .otherwise(F.concat(fl.field_name(F.col("l.field_id")), F.lit("="), F.col("l.level"))).alias("feature"),
-                      F.col("p.position").alias("position"), F.col("l.value").alias("value")))
-    stats_df = stats[0]
-    for s in stats[1:]:
-        stats_df = stats_df.unionByName(s)
-    return {"matrix": matrix, "stats": stats_df, "positions": positions, "parts": parts}
-
-
-def preprocess(spark: SparkSession, base_dir: str, route: str | None = None) -> DataFrame:
-    """Model feature matrix ``(route, eid, feature, position, value)`` for linear and/or tree models."""
-    routes = ("linear", "tree") if route is None else (route,)
-    return preprocess_parts(spark, base_dir, routes)["matrix"]
+    return pp.role_cells(parts["table"], parts["metadata"])
+
+
+def encode(cells: DataFrame, route: str | None = None, fit_eids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``model_cells`` encoded for one route (both by default), and the columns fitted for it over ``fit_eids``."""
+    fit = cells if fit_eids is None else cells.join(fit_eids.select("eid"), "eid", "left_semi")
+    if route is not None:
+        columns = pp.fitted(fit, route)
+    else:
+        columns = small_table(pp.fit_columns(fit, "linear").unionByName(pp.fit_columns(fit, "tree")))
+    return pp.encoded_cells(cells, columns), columns
+
+
+def preprocess(spark: SparkSession, base_dir: str, route: str | None = None,
+               fit_eids: DataFrame | None = None) -> DataFrame:
+    """Model feature matrix ``(route, eid, feature, position, value)`` for linear and/or tree models.
+
+    Statistics are fitted over ``fit_eids`` (everyone by default) and applied to everyone.
+    """
+    return pp.feature_matrix(encode(model_cells(spark, base_dir), route, fit_eids)[0])
 
 
 def run_preprocess(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write the matrix and the fitted statistics (levels, medians, modes, ranges) for scoring new rows."""
-    p = preprocess_parts(spark, base_dir)
-    p["matrix"].write.parquet(os.path.join(out_dir, "matrix"))
-    p["stats"].write.parquet(os.path.join(out_dir, "fitted_stats"))
-    return spark.read.parquet(os.path.join(out_dir, "fitted_stats"))
+    """Write the matrix and the fitted columns, which ``apply_preprocessing`` reads for new rows."""
+    encoded, columns = encode(model_cells(spark, base_dir))
+    columns.write.parquet(os.path.join(out_dir, "columns"))
+    pp.feature_matrix(encoded).write.parquet(os.path.join(out_dir, "matrix"))
+    return spark.read.parquet(os.path.join(out_dir, "columns"))
+
+
+def apply_preprocessing(cells: DataFrame, stored: str) -> DataFrame:
+    """Feature matrix of ``model_cells``-like cells with the columns stored by ``run_preprocess``."""
+    columns = cells.sparkSession.read.parquet(os.path.join(stored, "columns"))
+    return pp.feature_matrix(pp.encoded_cells(cells, columns))
 
 
 def _field_numbers(spark: SparkSession, base_dir: str, field_id: int) -> tuple[DataFrame, DataFrame]:

@@ -163,3 +163,37 @@ def split_report(s: DataFrame, by=("model",)) -> DataFrame:
 def analyse_model_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune each model's F1 threshold on validation, then report seven metrics on every split."""
     return split_report(assign_splits(scored_rows(spark, base_dir), ["model", "label"]))
+
+
+def optimal_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's best threshold on its validation rows under seven objectives (lowest on ties).
+
+    A ratio without rows counts as 0; a model without validation rows has no threshold.
+    """
+    s = scored_rows(spark, base_dir)
+    held = assign_splits(s, ["model", "label"]).where(F.col("split") == "validation")
+    swept = sweep(cell_counts(held, ["model"], 100, 100), ["model"], 100, 100, "ge")
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+
+    def known(c):
+        return F.coalesce(c, F.lit(0.0))
+
+    n = tp + fp + fn + tn
+    measures = {
+        "accuracy": known(rates.accuracy(tp, fp, fn, tn)),
+        "balanced_accuracy": (known(rates.tpr(tp, fn)) + known(rates.tnr(tn, fp))) / 2,
+        "f1": rates.f1(tp, fp, fn),
+        "f2": rates.f_beta(tp, fp, fn, 2.0),
+        "f1_weighted": known(rates.ratio((tp + fn) * rates.f1(tp, fp, fn) + (tn + fp) * rates.f1(tn, fn, fp), n)),
+        "precision": known(rates.precision(tp, fp)),
+        "recall": known(rates.tpr(tp, fn)),
+    }
+    values = swept.select("model", n.alias("n_rows"), "threshold", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()])))
+    top = F.max("value").over(Window.partitionBy("model", "measure"))
+    best = (values.withColumn("best_value", top).where(F.col("value") >= F.col("best_value") - 1e-12)
+            .groupBy("model", "measure").agg(F.first("n_rows").alias("n_rows"), F.min("threshold").alias("threshold"),
+                                             F.max("best_value").alias("best_value")))
+    every = s.select("model").distinct().withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
+    return (every.join(best, ["model", "measure"], "left")
+            .select("model", "measure", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "threshold", "best_value"))

@@ -3,34 +3,18 @@
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import session_checkpoint_dir
+from ..session import work_folder
 from ..sources.sinks import hadoop_glob
 from ..sources.tables import table_path
 from ..streaming.cells import current_cells, start_ingest
 
 
-def work_folder(spark: SparkSession) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
-
-    A local session without one gets a temporary folder; a cluster session must
-    name ``spark.checkpoint.dir``.
-    """
-    root = session_checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming state")
-        root = tempfile.mkdtemp(prefix="cohortlens-stream-")
-    return os.path.join(root, f"ingest-{uuid.uuid4().hex}")
-
-
 def ingest_field_cells_stream(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
     """Stream delivered field cells into the keyed cell table and return the table once caught up."""
-    work = work_folder(spark)
+    work = work_folder(spark, "ingest")
     table, glob = source or table_path(base_dir, "field_values"), None
     if source is None and not hadoop_glob(spark, os.path.join(table, "*")):
         # A table in one file is picked out of the delivery folder.

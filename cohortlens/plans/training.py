@@ -2,7 +2,7 @@
 report every split, and compare families.
 
 Rows are the participants with incident labels for target I10 and preprocessed
-features, split 75 / 16.7 / 8.3 percent by stratified hash rank.  Every job
+features fitted on the training rows, split 75 / 16.7 / 8.3 percent by stratified hash rank.  Every job
 returns one row per (candidate, split) with the validation-tuned F1 threshold
 and AUC, F1, balanced accuracy, MCC, precision, recall and specificity.
 """
@@ -17,19 +17,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ensembles as en
 from ..operators import learners as ln
 from ..operators import neighbours as nn
+from ..operators import preprocessing as pp
 from ..operators import sampling as sm
-from ..session import materialize
-from .models import Design
-from .scoring import assign_splits, split_report
+from ..session import materialize, work_folder
+from .features import encode, model_cells
+from .sampling import stratified_split
+from .scoring import split_report
 
 # Reference grids.  Random forest: trees, depth (None -> 30, MLlib's limit), minimum
 # leaf size and bootstrap; the minimum-split setting has no MLlib counterpart.
@@ -51,11 +51,13 @@ KNN_K = [3, 5, 7]
 # Discriminant variants: (kind, shrinkage).
 DISCRIMINANT_VARIANTS = [("lda", 0.0), ("lda", 0.1), ("lda", 0.5), ("qda", 0.1), ("qda", 0.5)]
 
-# Compact grids registered by default: every axis of the reference grid kept at
-# its cheapest and middle settings so a run stays within minutes on one machine.
-FOREST_COMPACT = {"numTrees": [10, 50], "maxDepth": [5, 10], "minInstancesPerNode": [1, 4], "bootstrap": [True, False]}
-BOOSTED_COMPACT_A = {"maxIter": [50], "maxDepth": [3, 5], "stepSize": [0.1, 1.0], "subsamplingRate": [0.8, 1.0]}
-BOOSTED_COMPACT_B = {"maxIter": [100], "stepSize": [0.1], "maxDepth": [4], "maxBins": [32, 64]}
+# Every family of the model selection with its route and grid.
+FAMILIES = {"logistic": ("linear", [{"C": LOGISTIC_C}]), "forest": ("tree", [FOREST_GRID]),
+            "boosted_a": ("tree", [BOOSTED_GRID_A]), "boosted_b": ("tree", [BOOSTED_GRID_B])}
+# The same families at one setting each, for a comparison within minutes.
+ONE_SETTING = {"logistic": ("linear", [{"C": [1.0]}]),
+               "forest": ("tree", [{"numTrees": [100], "maxDepth": [10], "minInstancesPerNode": [1], "bootstrap": [True]}]),
+               "boosted": ("tree", [{"maxIter": [50], "maxDepth": [3], "stepSize": [0.1], "subsamplingRate": [1.0]}])}
 
 
 def expand(grid: dict) -> list[dict]:
@@ -64,13 +66,18 @@ def expand(grid: dict) -> list[dict]:
 
 
 class SplitDesign:
-    """The labelled design table with a ``split`` column, materialised once."""
+    """The labelled participants' features with a ``split`` column, preprocessed by statistics of the training rows.
 
-    def __init__(self, spark: SparkSession, base_dir: str, route: str = "linear"):
-        self.design = Design(spark, base_dir, route)
-        self.rows = materialize(assign_splits(self.design.labelled, ["label"]))
+    ``other`` is a design of another route whose cleaned cells and split are used again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, route: str = "linear", other: SplitDesign | None = None):
+        self.cells = other.cells if other else model_cells(spark, base_dir)
+        self.split = other.split if other else materialize(stratified_split(spark, base_dir))
+        encoded, self.columns = encode(self.cells, route, self.split.where(F.col("split") == "train"))
+        self.rows = materialize(pp.feature_vectors(encoded).join(self.split, "eid"))
         self.train = self.rows.where(F.col("split") == "train").drop("split")
-        self.dim = len(self.design.names)
+        self.dim = len(pp.column_names(self.columns))
 
 
 def _report(scored_parts: list[tuple[str, str, DataFrame]]) -> DataFrame:
@@ -87,7 +94,7 @@ def _mllib_scores(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
 
-def _fit_all(estimators: list[tuple[str, str, object, DataFrame]], parallelism: int = 4):
+def _fit_all(estimators: list[tuple[str, str, object, DataFrame]], parallelism: int = 8):
     def fit(item):
         name, params, est, data = item
         return name, params, est.fit(data)
@@ -99,7 +106,7 @@ def _double_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col("label").cast("double"))
 
 
-def train_forest(spark: SparkSession, base_dir: str, grid: dict = FOREST_COMPACT) -> DataFrame:
+def train_forest(spark: SparkSession, base_dir: str, grid: dict = FOREST_GRID) -> DataFrame:
     """Class-balanced random forests over a grid of trees, depth, leaf size and bootstrap."""
     sd = SplitDesign(spark, base_dir, "tree")
     train = _double_label(ln.with_balanced_weights(sd.train))
@@ -110,7 +117,7 @@ def train_forest(spark: SparkSession, base_dir: str, grid: dict = FOREST_COMPACT
     return _report([(n, p, _mllib_scores(m, sd.rows)) for n, p, m in fitted])
 
 
-def train_boosted(spark: SparkSession, base_dir: str, grids: Sequence[dict] = (BOOSTED_COMPACT_A, BOOSTED_COMPACT_B)) -> DataFrame:
+def train_boosted(spark: SparkSession, base_dir: str, grids: Sequence[dict] = (BOOSTED_GRID_A, BOOSTED_GRID_B)) -> DataFrame:
     """Gradient-boosted trees over the two boosting grids (rounds, depth, rate, subsampling, bins)."""
     sd = SplitDesign(spark, base_dir, "tree")
     train = _double_label(sd.train)
@@ -150,11 +157,11 @@ def train_calibrated_svm(spark: SparkSession, base_dir: str, C: float = 0.1) ->
     return _report([("calibrated_svm", json.dumps({"C": C}), scorer(sd.rows))])
 
 
-def train_balanced_forest(spark: SparkSession, base_dir: str, n_forests: int = 10, trees_each: int = 10) -> DataFrame:
+def train_balanced_forest(spark: SparkSession, base_dir: str, n_trees: int = 100) -> DataFrame:
     """Random forest whose trees each see their own class-balanced sample."""
     sd = SplitDesign(spark, base_dir, "tree")
-    scorer = en.balanced_forest(sd.train, n_forests, trees_each)
-    return _report([("balanced_forest", json.dumps({"forests": n_forests, "trees_each": trees_each}), scorer(sd.rows))])
+    scorer = en.balanced_forest(sd.train, n_trees)
+    return _report([("balanced_forest", json.dumps({"trees": n_trees}), scorer(sd.rows))])
 
 
 def train_adaboost(spark: SparkSession, base_dir: str, rounds: Sequence[int] = ADABOOST_ROUNDS) -> DataFrame:
@@ -210,92 +217,137 @@ def knn_classify(spark: SparkSession, base_dir: str, ks: Sequence[int] = KNN_K,
                         ["model", "params"])
 
 
-def _f1_evaluator():
-    return MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                             metricName="fMeasureByLabel", metricLabel=1.0)
-
-
-def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold stratified cross-validated grid search per family (F1 at the default decision),
-    refit on all training rows; one row per family with its best parameters and mean fold score."""
-    out = []
-    for family, route in (("logistic", "linear"), ("forest", "tree")):
-        sd = SplitDesign(spark, base_dir, route)
-        train = sm.stratified_folds(sd.train, folds).withColumn("label", F.col("label").cast("double"))
-        train = materialize(ln.with_balanced_weights(train))
-        if family == "logistic":
-            total_w = train.agg(F.sum("weight")).first()[0]
-            est = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                     standardization=False, maxIter=200)
-            grid = ParamGridBuilder().addGrid(est.regParam, [1.0 / (c * total_w) for c in LOGISTIC_C]).build()
-        else:
-            est = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=42)
-            b = ParamGridBuilder()
-            for k, vals in FOREST_COMPACT.items():
-                b = b.addGrid(est.getParam(k), vals)
-            grid = b.build()
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=_f1_evaluator(),
-                            foldCol="fold", numFolds=folds, parallelism=4, seed=42)
-        model = cv.fit(train)
-        best = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
-        params = {p.name: v for p, v in grid[best].items()}
-        scored = _mllib_scores(model.bestModel, sd.rows)
-        rep = split_report(scored.withColumn("model", F.lit(family)), ["model"]).where(F.col("split") == "test")
-        out.append(rep.select("model", F.lit(json.dumps(params, sort_keys=True)).alias("params"),
-                              F.lit(float(model.avgMetrics[best])).alias("mean_cv_f1"), "threshold", "auc", "f1",
-                              "balanced_accuracy", "mcc"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
-
-
-def select_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compare the families on validation and keep the best by validation F1 (ties: AUC, name)."""
-    reports = [train_logistic_grid(spark, base_dir), train_tree(spark, base_dir),
-               train_forest(spark, base_dir, {"numTrees": [50], "maxDepth": [10], "minInstancesPerNode": [1],
-                                              "bootstrap": [True]})]
-    allr = reports[0]
-    for r in reports[1:]:
-        allr = allr.unionByName(r)
-    val = allr.where(F.col("split") == "validation").select("model", "params", F.col("f1").alias("_vf1"),
-                                                            F.col("auc").alias("_vauc"))
-    from pyspark.sql import Window
-    w = Window.orderBy(F.desc_nulls_last("_vf1"), F.desc_nulls_last("_vauc"), "model", "params")
-    ranked = val.withColumn("selection_rank", F.row_number().over(w).cast("int"))
-    return (allr.join(ranked, ["model", "params"], "inner")
-            .withColumn("selected", F.col("selection_rank") == 1).drop("_vf1", "_vauc"))
+def _estimator(family: str, params: dict, n_rows: int):
+    """An unfitted model of a family; ``n_rows`` is the total of the balanced class weights."""
+    common = {"featuresCol": "features", "labelCol": "label"}
+    if family == "logistic":
+        return LogisticRegression(weightCol="weight", regParam=1.0 / (params["C"] * n_rows), standardization=False,
+                                  maxIter=200, **common)
+    if family == "forest":
+        return RandomForestClassifier(weightCol="weight", seed=42, **common, **params)
+    return GBTClassifier(seed=42, **common, **params)
+
+
+def _fold_f1(model, held: DataFrame) -> float:
+    sick, chosen = F.col("label") == 1, F.col("prediction") == 1
+    row = model.transform(held).agg(F.count_if(sick & chosen).alias("tp"), F.count_if(sick != chosen).alias("wrong")).first()
+    return 2.0 * row.tp / (2 * row.tp + row.wrong) if row.tp or row.wrong else 0.0
+
+
+def search_families(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5) -> list[tuple]:
+    """Cross-validate every setting of every family and refit each family's best on all training rows.
+
+    Preprocessing is fitted anew on each fold's own training part.  Settings are
+    compared by mean F1 at the default decision, the first of the grid on ties.
+    Returns ``(family, parameters, mean F1, model, scored rows)`` per family.
+    """
+    tree = SplitDesign(spark, base_dir, "tree")
+    designs = {"tree": tree, "linear": SplitDesign(spark, base_dir, "linear", tree)}
+    settings = {f: [p for g in grids for p in expand(g)] for f, (_, grids) in families.items()}
+    folded = materialize(sm.stratified_folds(tree.split.where(F.col("split") == "train"), folds).select("eid", "label", "fold"))
+
+    def fitted(route: str, train: DataFrame, chosen: dict) -> list:
+        data = materialize(_double_label(ln.with_balanced_weights(train)))
+        n = data.count()
+        return _fit_all([(f, i, _estimator(f, settings[f][i], n), data)
+                         for f, places in chosen.items() if families[f][0] == route for i in places])
+
+    scores: dict[tuple[str, int], float] = {}
+    for k in range(folds):
+        for route in sorted({r for r, _ in families.values()}):
+            encoded, _ = encode(tree.cells, route, folded.where(F.col("fold") != k))
+            rows = materialize(pp.feature_vectors(encoded).join(folded, "eid"))
+            held = rows.where(F.col("fold") == k)
+            for f, i, model in fitted(route, rows.where(F.col("fold") != k), {f: range(len(v)) for f, v in settings.items()}):
+                scores[f, i] = scores.get((f, i), 0.0) + _fold_f1(model, held) / folds
+    best = {f: max(range(len(v)), key=lambda i: (scores[f, i], -i)) for f, v in settings.items()}
+    return [(f, json.dumps(settings[f][i], sort_keys=True), scores[f, i], model, _mllib_scores(model, design.rows))
+            for route, design in designs.items()
+            for f, i, model in fitted(route, design.train, {f: [i] for f, i in best.items()})]
+
+
+def grid_search_cv(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5) -> DataFrame:
+    """Each family's best setting by five-fold cross-validation, refitted and measured on the test split."""
+    found = search_families(spark, base_dir, families, folds)
+    means = spark.createDataFrame([(f, mean) for f, _, mean, _, _ in found], "model string, mean_cv_f1 double")
+    report = _report([(f, params, scored) for f, params, _, _, scored in found]).where(F.col("split") == "test")
+    return report.join(means, "model").select("model", "params", "mean_cv_f1", "threshold", "auc", "f1", "balanced_accuracy", "mcc")
+
+
+def select_models(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5,
+                  out_dir: str | None = None) -> DataFrame:
+    """Search all families, tune their thresholds and keep the best by validation F1 (ties: AUC, name).
+
+    Returns every family's report per split with its rank.  The winner and its
+    report are stored in ``out_dir`` (a fresh folder under the checkpoint folder by default).
+    """
+    out_dir = out_dir or work_folder(spark, "selected")
+    found = search_families(spark, base_dir, families, folds)
+    report = materialize(_report([(f, params, scored) for f, params, _, _, scored in found]))
+    order = Window.orderBy(F.desc_nulls_last("f1"), F.desc_nulls_last("auc"), "model")
+    ranks = report.where(F.col("split") == "validation").select("model", F.row_number().over(order).alias("selection_rank"))
+    ranked = report.join(ranks, "model", "left").withColumn("selected", F.col("selection_rank") == 1)
+    winner = ranked.where("selected").select("model").first()
+    if winner:
+        next(model for f, _, _, model, _ in found if f == winner.model).write().save(os.path.join(out_dir, "model"))
+        ranked.where("selected").write.parquet(os.path.join(out_dir, "report"))
+    return ranked
+
+
+def compare_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression, forest and boosted trees at one setting each, compared as in ``select_models``."""
+    return select_models(spark, base_dir, ONE_SETTING)
+
+
+def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient-boosted trees at one setting: 50 rounds of depth 3 with learning rate 0.1."""
+    return train_boosted(spark, base_dir, ONE_SETTING["boosted"][1])
+
+
+def _synthesised(spark: SparkSession, design: SplitDesign) -> DataFrame:
+    """Tree-route training rows undersampled to 1:2, with synthetic minority rows up to parity."""
+    kept, counts = sm.undersample(design.train.select("eid", "label", "features"), 2.0)
+    codes = [int(r.start) for r in design.columns.where(F.col("role") == pp.CATEGORICAL).select("start").collect()]
+    return sm.smote_nc(spark, kept, codes, counts)
+
+
+def under_smote_nc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Undersampled and synthesised training rows in long form: ``(eid, copy, label, feature, value)``."""
+    sd = SplitDesign(spark, base_dir, "tree")
+    names = F.array(*[F.lit(n) for n in pp.column_names(sd.columns)])
+    cells = F.arrays_zip(names.alias("feature"), vector_to_array("features").alias("value"))
+    return _synthesised(spark, sd).select("eid", "copy", "label", F.inline(cells).alias("feature", "value"))
 
 
 def train_resampled_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resample the training rows four ways and fit logistic and forest models on each.
+    """Resample the training rows four ways, fit three model families on each and store the models.
 
     Schemes: undersample to 1:1, oversample to 1:1, undersample to 1:2 then
     oversample, and undersample to 1:2 then synthesise minority rows (SMOTE-NC).
+    Families: logistic regression, random forest and gradient-boosted trees.
 
-    Resampling touches training rows only; validation and test are scored as
-    they are.  With ``out_dir`` the fitted models are saved there.
+    Resampling touches training rows only, as category codes; validation and test
+    are scored as they are.  Models go to ``out_dir`` (by default a fresh folder
+    under the checkpoint folder).
     """
+    out_dir = out_dir or work_folder(spark, "resampled")
+    tree = SplitDesign(spark, base_dir, "tree")
+    linear = SplitDesign(spark, base_dir, "linear", tree)
+    train = tree.train.select("eid", "label", "features")
+    under, _ = sm.undersample(train, 1.0)
+    kept, counts = sm.undersample(train, 2.0)
+    schemes = {"undersample": under.withColumn("copy", F.lit(0)), "oversample": sm.oversample(spark, train),
+               "under_over_sample": sm.oversample(spark, kept, counts), "under_smote_nc": _synthesised(spark, tree)}
+    fits = []
+    for scheme, resampled in schemes.items():
+        codes = materialize(_double_label(resampled))
+        params = json.dumps({"resampling": scheme})
+        fits += [("logistic", params, LogisticRegression(featuresCol="features", labelCol="label", maxIter=200),
+                  materialize(pp.linear_vectors(codes, tree.columns, linear.columns))),
+                 ("forest", params, RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, seed=42), codes),
+                 ("boosted", params, GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=3, seed=42), codes)]
     parts = []
-    for route, family in (("linear", "logistic"), ("tree", "forest")):
-        sd = SplitDesign(spark, base_dir, route)
-        train = sd.train.select("eid", "label", "features")
-        under, _ = sm.undersample(train, 1.0)
-        over = sm.oversample(spark, train).drop("copy")
-        uo_kept, counts = sm.undersample(train, 2.0)
-        both = sm.oversample(spark, uo_kept, counts).drop("copy")
-        # Category columns of the route (one-hot indicators or ordinal codes) are SMOTE-NC's nominal features.
-        cats = [int(r.position) for r in sd.design.parts["positions"]
-                .where((F.col("route") == route) & (F.col("_role") == 0)).select("position").collect()]
-        smote = sm.smote_nc(spark, uo_kept, cats, counts).drop("copy")
-        for scheme, rows in (("undersample", under), ("oversample", over), ("under_over_sample", both),
-                             ("under_smote_nc", smote)):
-            data = _double_label(materialize(rows))
-            if family == "logistic":
-                model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200).fit(data)
-            else:
-                model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, seed=42).fit(data)
-            if out_dir:
-                model.write().save(os.path.join(out_dir, f"{family}_{scheme}"))
-            parts.append((family, json.dumps({"resampling": scheme}), _mllib_scores(model, sd.rows)))
+    for family, params, model in _fit_all(fits):
+        model.write().save(os.path.join(out_dir, f"{family}_{json.loads(params)['resampling']}"))
+        parts.append((family, params, _mllib_scores(model, (linear if family == "logistic" else tree).rows)))
     return _report(parts)

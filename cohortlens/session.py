@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Largest table, in rows, that is sent whole to every task.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -81,3 +86,22 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def small_table(df: DataFrame) -> DataFrame:
+    """Compute a catalogue-sized table once and let joins send it to every task.
+
+    Spark knows no size for a checkpointed table and would shuffle the large side
+    of each join; the rows are counted first, and a table above
+    ``MAX_BROADCAST_ROWS`` is left to the planner.
+    """
+    out = materialize(df)
+    return F.broadcast(out) if out.count() <= MAX_BROADCAST_ROWS else out
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the session's shared checkpoint folder, for a job's stored outputs."""
+    root = session_checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored outputs")
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")

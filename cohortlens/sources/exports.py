@@ -24,8 +24,12 @@ FIELD_COLUMN = re.compile(r"^f\.(\d+)\.(\d+)\.(\d+)$")
 
 
 def _read_tsv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """A tab-separated export; lines with too many or too few cells are skipped.
+
+    Column pruning is off, since Spark would otherwise not see a line's extra cells.
+    """
     return (spark.read.option("sep", "\t").option("header", True).option("encoding", encoding)
-            .option("nullValue", "NA").option("mode", "PERMISSIVE").csv(path))
+            .option("nullValue", "NA").option("mode", "DROPMALFORMED").option("columnPruning", False).csv(path))
 
 
 def _q(name: str) -> str:
