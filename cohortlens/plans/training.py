@@ -87,7 +87,8 @@ def _report(scored_parts: list[tuple[str, str, DataFrame]]) -> DataFrame:
     allrows = frames[0]
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
-    return split_report(allrows, ["model", "params"])
+    # The report reads the scores several times; every model is applied once.
+    return split_report(materialize(allrows), ["model", "params"])
 
 
 def _mllib_scores(model, rows: DataFrame) -> DataFrame:
