@@ -62,7 +62,7 @@ def violations(rows: DataFrame, col: str, e: int) -> dict:
 
 
 def exponentiated_gradient(rows: DataFrame, constraint: str = "fpr", eps: float = 0.01,
-                           max_rounds: int = 20, tol: float | None = None):
+                           max_rounds: int = 50, tol: float | None = None):
     """Mixture of best responses from exponentiated-gradient play on the multipliers.
 
     Returns ``(models, history)``; the mixture's decision for a row is a hash
