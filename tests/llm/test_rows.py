@@ -25,6 +25,17 @@ def test_repeated_passages_stay_in_their_first_document_only(spark):
                      5: ("", 6), 6: (None, 0), 7: ("", 0), 8: (rows[8], 0), 9: (line[11], 1)}
 
 
+def test_a_block_must_stand_in_one_earlier_document(spark):
+    rng = random.Random(6)
+    line = [" ".join(words(rng, 10)) for _ in range(9)]
+    rows = ["\n".join([line[0], "other"]), "\n".join(["more", line[1]]), "\n".join([line[2], line[3]]),
+            "\n".join(line[:3]),  # each line is elsewhere, the block is new
+            "\n".join(["own", *line[:3]]),  # the first holder of the block holds none of its lines first
+            "\n".join([line[4], "gap", line[5], "gap", line[6]]), "\n".join(line[4:7]), "\n".join([line[6], line[5], line[4]])]
+    found = {r["doc_id"]: r["text"] for r in linededup.delete_repeated_lines(documents(spark, rows)).collect()}
+    assert found == dict(enumerate(rows)) | {4: "own", 6: ""}
+
+
 def test_alignment_finds_moved_blocks():
     assert linededup.aligned_lines([(0, 5), (1, 6), (2, 0), (3, 1), (9, 7)]) == {0, 1, 2, 3, 9}
     assert linededup.aligned_lines([(0, 0), (1, 0), (2, 0)]) == {0, 1, 2}
