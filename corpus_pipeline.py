@@ -20,7 +20,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete blocks of lines that an earlier document has, and documents of which nothing is left."""
     found = linededup.delete_repeated_lines(docs)
     n_chars = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return found.where("deleted_lines = 0 or trim(text) != ''").withColumns(n_chars).select(docs.columns)
+    return found.where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S")).withColumns(n_chars).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlens.llm import chat, language, linededup, shards, urls, vectors
 from tests.llm.corpus import documents, texts, words
 
@@ -36,6 +37,16 @@ def test_a_block_must_stand_in_one_earlier_document(spark):
     assert found == dict(enumerate(rows)) | {4: "own", 6: ""}
 
 
+def test_empty_lines_go_with_the_block_around_them(spark):
+    rng = random.Random(7)
+    line = [" ".join(words(rng, 10)) for _ in range(5)]
+    rows = ["\n\n".join(line), "\n\n" + "\n \n\n".join(line), "\n".join(["own", "", *line[1:4], "", "end"])]
+    docs = documents(spark, rows)
+    found = {r["doc_id"]: r["text"] for r in linededup.delete_repeated_lines(docs).collect()}
+    assert found == {0: rows[0], 1: "\n", 2: "own\n\n\nend"}
+    assert {r["doc_id"] for r in corpus_pipeline.delete_repeated_lines(spark, docs, "").collect()} == {0, 2}
+
+
 def test_alignment_finds_moved_blocks():
     assert linededup.aligned_lines([(0, 5), (1, 6), (2, 0), (3, 1), (9, 7)]) == {0, 1, 2, 3, 9}
     assert linededup.aligned_lines([(0, 0), (1, 0), (2, 0)]) == {0, 1, 2}
