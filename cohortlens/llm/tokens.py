@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -39,16 +40,15 @@ def _tokenizer(tokenizer_file: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file)
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file of the tokenizers library.
 
     Words repeat far more often than texts, so texts are cut at places where the
-    tokenizer always cuts, and every distinct piece is encoded once.  The ids are
+    tokenizer always cuts, and every distinct piece is encoded once.  Added tokens
+    of the file, such as an end-of-text mark, are never cut.  The ids are
     those of encoding the whole text.  Make one per task, so that the memory for
     its pieces is free again afterwards.
     """
@@ -56,6 +56,7 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, max_pieces: int = MAX_PIECES):
         self.max_pieces = max_pieces
         self.tokenizer = _tokenizer(tokenizer_file)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._reset()
 
@@ -66,8 +67,10 @@ class TextEncoder:
         self.size = np.empty(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: simple ones many at a time, the others one by one."""
+        """Encode new pieces: simple ones many at a time, the others and those with added tokens one by one."""
         simple = pc.match_substring_regex(pa.array(pieces), pattern=_SIMPLE).to_numpy(zero_copy_only=False)
+        for token in self.added:
+            simple = simple & ~pc.match_substring(pa.array(pieces), token).to_numpy(zero_copy_only=False)
         lines = [p for p, s in zip(pieces, simple) if s]
         lone = [p for p, s in zip(pieces, simple) if not s]
         joined = ["\n".join(lines[i:i + _TOGETHER]) + "\n" for i in range(0, len(lines), _TOGETHER)]
@@ -83,6 +86,15 @@ class TextEncoder:
         self.size = np.concatenate([self.size, size])
         self.flat = np.concatenate([self.flat, flat])
 
+    def _join_added(self, texts: pa.Array, edges: np.ndarray, cut: np.ndarray) -> None:
+        """Take back the cuts inside added tokens."""
+        for token in self.added:
+            name = token.encode()
+            for i in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                for found in re.finditer(b"(?=" + re.escape(name) + b")", texts[int(i)].as_py().encode()):
+                    at = edges[i] + found.start()
+                    cut[at + 1:at + len(name)] = False
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets at which each text's ids begin (one more at the end)."""
         if len(self.known) > self.max_pieces:
@@ -94,6 +106,7 @@ class TextEncoder:
         cut[edges] = True
         if len(raw):
             cut[_cuts(raw)] = True
+            self._join_added(texts, edges, cut)
         starts = np.flatnonzero(cut[edges[0]:]) + edges[0]
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), texts.buffers()[2] or pa.py_buffer(b""))
         coded = pieces.dictionary_encode()

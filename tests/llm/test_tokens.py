@@ -38,6 +38,10 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, encode):
     rng = random.Random(1)
     signs = list(" \n\t,.'aéb1!<>\u00a0²Ж×\x00")
     rows = texts() + ["".join(rng.choice(signs) for _ in range(rng.randint(1, 40))) for _ in range(4000)]
+    # Made-up texts that hold the tokenizer's own end mark, whole and in parts.
+    mark = "<|endoftext|>"
+    rows += [f"a {mark} b", mark, mark * 2, f"x  {mark}\n\ny", f"word{mark}word", f"<|endoftext {mark[1:]}", f" {mark} ", f"é{mark}, {mark}\n"]
+    rows += ["".join(rng.choice([*signs, mark, "<|", "|>"]) for _ in range(rng.randint(1, 20))) for _ in range(1000)]
     ids, bounds = TextEncoder(tokenizer_file).encode(pa.array(rows))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encode(t) for t in rows]
 
