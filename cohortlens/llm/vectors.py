@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import saved
 
-#: Vectors of a bucket that one task compares at once; larger buckets are dealt out in blocks.
+#: Queries and vectors of a bucket that one task compares at once; larger buckets are dealt out in blocks.
 BLOCK = 8192
 
 
@@ -98,14 +98,26 @@ def _chunks(queries: np.ndarray, vectors: np.ndarray, size: int = 256):
         yield from queries[i:i + size] @ vectors.T
 
 
+#: What queries and vectors are grouped by: they meet once in every bucket that both have.
+_MEETING = ["table", "bucket", "query_block", "block"]
+
+
+def _dealt(probes: DataFrame, index: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors with their meetings, each of about ``size`` queries and ``size`` vectors at most."""
+    def blocks(rows, name):
+        return rows.groupBy("table", "bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    counts = blocks(probes, "query_blocks").join(blocks(index, "blocks"), ["table", "bucket"])
+
+    def deal(rows, own, owns, other, others):
+        return (rows.join(counts, ["table", "bucket"]).withColumn(own, F.pmod(F.xxhash64("first_id"), owns).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1))).select(*_MEETING, "first_id", "embedding"))
+    return deal(probes, "query_block", "query_blocks", "block", "blocks"), deal(index, "block", "blocks", "query_block", "query_blocks")
+
+
 def _search(probes: DataFrame, index: DataFrame, k: int) -> DataFrame:
     """Compare queries and vectors that meet in a bucket (table, bucket), block by block."""
-    blocks = (index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    dealt = index.join(blocks, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))
-    asked = probes.join(blocks, ["table", "bucket"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    key = ["table", "bucket", "block"]
-    columns = [*key, "first_id", "embedding"]
-    found = (asked.select(columns).groupBy(key).cogroup(dealt.select(columns).groupBy(key))
+    asked, dealt = _dealt(probes, index, BLOCK)
+    found = (asked.groupBy(_MEETING).cogroup(dealt.groupBy(_MEETING))
              .applyInPandas(_nearest(k), "query long, first_id long, score double"))
     return found.groupBy("query", "first_id").agg(F.max("score").alias("score"))
 
@@ -137,7 +149,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, hashing: Hashing |
     schema = "first_id long, embedding array<double>, table int, bucket string"
     plain = [F.col("first_id"), F.col("embedding").cast("array<double>").alias("embedding")]
     index = distinct.select(plain).mapInPandas(_bucket_rows(hashing, False), schema)
-    found = saved(_search(asked.select(plain).mapInPandas(_bucket_rows(hashing, True), schema), saved(index, "buckets"), k + 1), "near")
+    probes = asked.select(plain).mapInPandas(_bucket_rows(hashing, True), schema)
+    found = saved(_search(saved(probes, "probes"), saved(index, "buckets"), k + 1), "near")
 
     held = found.join(distinct.select("first_id", F.size("ids").alias("n")), "first_id").groupBy("query").agg(F.sum("n").alias("n"))
     short = asked.join(held.where(F.col("n") > k), asked["first_id"] == held["query"], "left_anti")

@@ -158,3 +158,13 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert [v for v, _ in found[1200]] == [1250] and set(found) == {*range(0, 400, 50), 1200, 1250}
     assert vectors.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
     assert Counter(map(len, found.values())) == {5: 8, 1: 2}
+
+
+def test_queries_and_vectors_of_a_common_bucket_meet_in_small_groups(spark):
+    def rows(n):
+        return spark.range(n).select(F.col("id").alias("first_id"), F.array(F.lit(1.0)).alias("embedding"), F.lit(0).alias("table"), F.lit("b").alias("bucket"))
+    key = ["table", "bucket", "query_block", "block"]
+    asked, dealt = vectors._dealt(rows(300), rows(500), 50)
+    assert all(r["count"] <= 100 for side in (asked, dealt) for r in side.groupBy(key).count().collect())
+    met = asked.join(dealt.withColumnRenamed("first_id", "vector"), key).select("first_id", "vector")
+    assert met.count() == met.distinct().count() == 300 * 500
