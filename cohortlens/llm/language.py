@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from cohortlens.llm.tokens import slices
 
 #: Hashed byte trigrams; one dimension each.
 DIMENSIONS = 4096
+#: Lengths in characters for which the least similarity of a known text is learned.
+LENGTHS = [4 << i for i in range(11)]
 _LETTER = re.compile(r"[^\W\d_]")
 #: Every ASCII byte that is no letter becomes a space; bytes beyond ASCII belong to letters.
 _PLAIN = np.array([b if b >= 0x80 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
@@ -67,7 +70,7 @@ def _centroids(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 class LanguageModel:
-    """Centroids of each language, and the least similarity to them at which a text still counts as known."""
+    """Centroids of each language, and for each of LENGTHS the least similarity to them at which a text counts as known."""
 
     def __init__(self, languages: list[str], centres: np.ndarray, least: np.ndarray, idf: np.ndarray):
         self.languages, self.centres, self.least, self.idf = languages, centres, least, idf
@@ -79,16 +82,17 @@ class LanguageModel:
         near = self.centres @ _vector(text, self.idf)
         best = int(np.argmax(near))
         score = float(min(1.0, max(0.0, near[best])))
-        return self.languages[best], score, bool(score < self.least[best])
+        return self.languages[best], score, bool(score < self.least[best][max(0, bisect_right(LENGTHS, len(text)) - 1)])
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids: int = 4, slack: float = 0.25) -> LanguageModel:
+def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids: int = 4, slack: float = 0.5) -> LanguageModel:
     """Learn from doc_id, ``text`` and ``lang``; rows lacking either, or any letter, take no part.
 
     Trigram weights use every row.  The centroids of a language are clustered
     from about ``rows_per_language`` of its rows, chosen by a hash of doc_id
-    (all rows of a rarer language).  Texts less similar to their nearest
-    centroid than ``slack`` times the least similar of these rows are rejected.
+    (all rows of a rarer language).  Short texts are less similar to any centroid,
+    so the beginnings of these rows at several lengths show what to expect: texts
+    are rejected below ``slack`` times what 99 % of the beginnings of their length reach.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -100,9 +104,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids:
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack([_vector(t, idf) for t in rows["text"]])
         centres = _centroids(vectors, centroids)
-        least = (vectors @ centres.T).max(1).min()
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": slack * least})
-    rows = chosen.groupBy("lang").applyInPandas(cluster, "lang string, centre array<double>, least double").collect()
+        least: list[float] = []
+        for length in LENGTHS:
+            near = [(centres @ _vector(t[:length], idf)).max() for t in rows["text"] if len(t) >= length and _LETTER.search(t[:length])]
+            # Where few rows are that long, the cut for shorter texts holds.
+            known = slack * float(np.quantile(near, 0.01)) if len(near) >= 20 or near and not least else 0.0
+            least.append(max(known, *least[-1:], 1e-9))
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": [least] * len(centres)})
+    rows = chosen.groupBy("lang").applyInPandas(cluster, "lang string, centre array<double>, least array<double>").collect()
     rows = sorted(rows, key=lambda r: r["lang"])
     centres = np.array([r["centre"] for r in rows]).reshape(-1, DIMENSIONS)
     return LanguageModel([r["lang"] for r in rows], centres, np.array([r["least"] for r in rows]), idf)

@@ -136,6 +136,21 @@ def test_languages_of_texts_not_learned_from(spark):
     assert {r["lang_pred"] for r in language.identify_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_unlearned_languages_in_latin_letters_are_rejected(spark):
+    rng = random.Random(8)
+    common = {"en": "the of and to in is that it was for on are with as they be at one have this from or had by hot but some what there we can out other were",
+              "es": "el la de que y en un ser se no haber por con su para como estar tener le lo todo pero hacer poder decir este ir otro ese si me ya ver porque",
+              "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um"}
+    rows = [(i, " ".join(rng.choices(common[lang].split(), k=rng.choice([1, 3, 30, 200]))), lang) for i, lang in enumerate(list(common) * 150)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    strange = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan, heille on annettu järki ja omatunto",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw, są oni obdarzeni rozumem i sumieniem",
+               "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar, akıl ve vicdana sahiptirler"]
+    assert [model.predict(t)[2] for t in strange] == [True] * 3
+    short = ["they have this", "was it hot", "para todo", "otro porque", "nicht werden", "auch eine"]
+    assert [model.predict(t)[::2] for t in short] == [(lang, False) for lang in ("en", "en", "es", "es", "de", "de")]
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((400, 16)).astype(np.float32)
