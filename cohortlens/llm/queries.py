@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import chat, decontaminate, jaccard, language, linededup, packing, shards, tokenfiles, urls, vectors
+from cohortlens.llm import (chat, clusters, collocations, copies, decontaminate, jaccard, language, linededup, packing, shards, tokenfiles,
+                            urls, vectors)
 from cohortlens.llm.storage import fresh_path
 
 #: Addresses allowed and blocked: host, path, verdict.
@@ -86,3 +87,22 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = F.array_join(F.array_sort(F.transform("item_ids", lambda x: x.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(ids, 256).alias("items_sha256"), "contaminated", "near_item_ids")
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding among forty, with how tight each cluster is."""
+    assigned, centroids = clusters.cluster_vectors(_table(spark, base_dir, "embeddings"))
+    tight = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    about = (tight.join(centroids, "cluster").crossJoin(tight.agg(F.sum("cluster_inertia").alias("inertia")))
+             .withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid"))
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def copied_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents say the same as others, and which one of each group stays."""
+    return copies.mark_copies(_table(spark, base_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))

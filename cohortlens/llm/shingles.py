@@ -27,14 +27,19 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def run_hashes(raw: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, beginning and end of every run of bytes outside ``gap`` (one flag per byte value), A-Z as a-z."""
+    outside = np.concatenate([[True], gap[raw], [True]])
+    first, end = np.flatnonzero(outside[:-1] & ~outside[1:]), np.flatnonzero(~outside[:-1] & outside[1:])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[raw] * _powers(_BASE, len(raw)), dtype=np.uint64)])
+    hashes = _mixed((sums[end] - sums[first]) * _powers(_INVERSE, len(raw) + 1)[first] + (end - first).astype(np.uint64))
+    return hashes, first, end
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (runs without ASCII white space, A-Z as a-z), and the offsets of each text's words."""
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
-    raw = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
-    gap = np.concatenate([[True], _SPACE[raw], [True]])
-    first, end = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[raw] * _powers(_BASE, len(raw)), dtype=np.uint64)])
-    hashes = _mixed((sums[end] - sums[first]) * _powers(_INVERSE, len(raw) + 1)[first] + (end - first).astype(np.uint64))
+    hashes, first, _ = run_hashes(np.frombuffer(b" ".join([*parts, b""]), np.uint8), _SPACE)
     starts = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])]).astype(np.int64)
     return hashes, np.searchsorted(first, starts)
 
