@@ -82,14 +82,18 @@ def _cut(longest: int, fragments: int):
                     data = b"\n".join([*(t.encode("utf-8", "replace") for t in texts[langs == lang]), b""])
                     columns, first, end = _windows(np.frombuffer(data, np.uint8), longest)
                     waiting.setdefault(lang, []).append(columns)
-                    new, at = np.unique(columns[0], return_index=True)
-                    fresh = ~np.isin(new, told, assume_unique=True)
-                    told = np.union1d(told, new[fresh])
+                    order = np.argsort(columns[0])
+                    order = order[np.diff(columns[0][order], prepend=np.uint64(0)) != 0]
+                    found = columns[0][order]
+                    fresh = np.append(told, np.uint64(0))[np.searchsorted(told, found)] != found
+                    told = np.sort(np.concatenate([told, found[fresh]]), kind="stable")
                     if fresh.any():
-                        words = [data[first[i]:end[i]].lower().decode() for i in at[fresh]]
-                        yield _batch([(None, int(new[0] % np.uint64(fragments)), None, None, new[fresh].view(np.int64), words)])
-                for lang in [k for k, v in waiting.items() if sum(c.shape[1] for c in v) >= _WORDS]:
-                    yield _batch(send(lang, waiting.pop(lang)))
+                        words = [data[first[i]:end[i]].lower().decode() for i in order[fresh]]
+                        yield _batch([(None, int(found[0] % np.uint64(fragments)), None, None, found[fresh].view(np.int64), words)])
+                if sum(c.shape[1] for parts in waiting.values() for c in parts) >= _WORDS:
+                    for lang, parts in waiting.items():
+                        yield _batch(send(lang, parts))
+                    waiting.clear()
         for lang, parts in waiting.items():
             yield _batch(send(lang, parts))
     return cut
@@ -138,7 +142,7 @@ def _phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame
     fragments = max(8, (slim.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_FRAGMENT)
     places = [f"w{k}" for k in range(longest)]
     cut = slim.mapInArrow(_cut(longest, fragments), "lang string, fragment long, columns array<binary>, counts binary, hashes array<long>, words array<string>")
-    windows = saved(cut.repartition("fragment").sortWithinPartitions("fragment", "lang")
+    windows = saved(cut.repartition(int(fragments), "fragment").sortWithinPartitions("fragment", "lang")
                     .mapInArrow(_merged(longest, least), ", ".join(["lang string", *(f"{p} long" for p in places), "n long", "word string"])), "windows")
     sums = windows.where("word is null").rollup("lang", *places).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
     # The grouping id of a prefix has one bit for each place that was summed over.
@@ -185,8 +189,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     kept = saved(scored.join(longer, ["lang", "words"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))), "phrases")
 
     spelt = kept.select("lang", "words", F.posexplode("words").alias("at", "hash"))
-    names = (words.join(spelt.select("hash").distinct(), "hash", "left_semi").groupBy("hash")
-             .agg(F.min("word").alias("word"), F.max("word").alias("last"))
+    names = (words.groupBy("hash").agg(F.min("word").alias("word"), F.max("word").alias("last"))
+             .join(spelt.select("hash").distinct(), "hash", "left_semi")
              .select("hash", F.when(F.col("word") == F.col("last"), F.col("word")).otherwise(F.raise_error(F.lit("two words share a hash"))).alias("word")))
     texts = (spelt.join(names, "hash").groupBy("lang", "words").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelt"))
              .select("lang", "words", F.array_join(F.col("spelt.word"), " ").alias("phrase")))
