@@ -35,11 +35,6 @@ from .scoring import split_report
 # leaf size and bootstrap; the minimum-split setting has no MLlib counterpart.
 FOREST_GRID = {"numTrees": [10, 50, 100], "maxDepth": [5, 10, 30], "minInstancesPerNode": [1, 2, 4],
                "bootstrap": [True, False]}
-# Gradient boosting, first grid: rounds, depth, learning rate, subsampling.
-BOOSTED_GRID_A = {"maxIter": [50, 100, 200], "maxDepth": [3, 5, 10], "stepSize": [0.01, 0.1, 1.0],
-                  "subsamplingRate": [0.5, 0.8, 1.0]}
-# Gradient boosting, second grid: 500 rounds, learning rate, depth, bins (leaf L2 has no MLlib counterpart).
-BOOSTED_GRID_B = {"maxIter": [500], "stepSize": [0.01, 0.05, 0.1], "maxDepth": [4, 8], "maxBins": [32, 64]}
 # Single tree: impurity and depth.
 TREE_GRID = {"impurity": ["gini", "entropy"], "maxDepth": [5, 10, 30]}
 # Logistic regression inverse regularisation strengths.
@@ -51,10 +46,7 @@ KNN_K = [3, 5, 7]
 # Discriminant variants: (kind, shrinkage).
 DISCRIMINANT_VARIANTS = [("lda", 0.0), ("lda", 0.1), ("lda", 0.5), ("qda", 0.1), ("qda", 0.5)]
 
-# Every family of the model selection with its route and grid.
-FAMILIES = {"logistic": ("linear", [{"C": LOGISTIC_C}]), "forest": ("tree", [FOREST_GRID]),
-            "boosted_a": ("tree", [BOOSTED_GRID_A]), "boosted_b": ("tree", [BOOSTED_GRID_B])}
-# The same families at one setting each, for a comparison within minutes.
+# Three families at one setting each, with route and grid.
 ONE_SETTING = {"logistic": ("linear", [{"C": [1.0]}]),
                "forest": ("tree", [{"numTrees": [100], "maxDepth": [10], "minInstancesPerNode": [1], "bootstrap": [True]}]),
                "boosted": ("tree", [{"maxIter": [50], "maxDepth": [3], "stepSize": [0.1], "subsamplingRate": [1.0]}])}
@@ -118,8 +110,8 @@ def train_forest(spark: SparkSession, base_dir: str, grid: dict = FOREST_GRID) -
     return _report([(n, p, _mllib_scores(m, sd.rows)) for n, p, m in fitted])
 
 
-def train_boosted(spark: SparkSession, base_dir: str, grids: Sequence[dict] = (BOOSTED_GRID_A, BOOSTED_GRID_B)) -> DataFrame:
-    """Gradient-boosted trees over the two boosting grids (rounds, depth, rate, subsampling, bins)."""
+def boosted_grids(spark: SparkSession, base_dir: str, grids: Sequence[dict]) -> DataFrame:
+    """Gradient-boosted trees for each setting of some grids, every fit distributed over all training rows."""
     sd = SplitDesign(spark, base_dir, "tree")
     train = _double_label(sd.train)
     ests = []
@@ -235,7 +227,7 @@ def _fold_f1(model, held: DataFrame) -> float:
     return 2.0 * row.tp / (2 * row.tp + row.wrong) if row.tp or row.wrong else 0.0
 
 
-def search_families(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5) -> list[tuple]:
+def search_families(spark: SparkSession, base_dir: str, families: dict = ONE_SETTING, folds: int = 5) -> list[tuple]:
     """Cross-validate every setting of every family and refit each family's best on all training rows.
 
     Preprocessing is fitted anew on each fold's own training part.  Settings are
@@ -267,17 +259,9 @@ def search_families(spark: SparkSession, base_dir: str, families: dict = FAMILIE
             for f, i, model in fitted(route, design.train, {f: [i] for f, i in best.items()})]
 
 
-def grid_search_cv(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5) -> DataFrame:
-    """Each family's best setting by five-fold cross-validation, refitted and measured on the test split."""
-    found = search_families(spark, base_dir, families, folds)
-    means = spark.createDataFrame([(f, mean) for f, _, mean, _, _ in found], "model string, mean_cv_f1 double")
-    report = _report([(f, params, scored) for f, params, _, _, scored in found]).where(F.col("split") == "test")
-    return report.join(means, "model").select("model", "params", "mean_cv_f1", "threshold", "auc", "f1", "balanced_accuracy", "mcc")
-
-
-def select_models(spark: SparkSession, base_dir: str, families: dict = FAMILIES, folds: int = 5,
-                  out_dir: str | None = None) -> DataFrame:
-    """Search all families, tune their thresholds and keep the best by validation F1 (ties: AUC, name).
+def compare_families(spark: SparkSession, base_dir: str, families: dict = ONE_SETTING, folds: int = 5,
+                     out_dir: str | None = None) -> DataFrame:
+    """Compare logistic regression, forest and boosted trees, each fit distributed over all rows (best validation F1; ties: AUC, name).
 
     Returns every family's report per split with its rank.  The winner and its
     report are stored in ``out_dir`` (a fresh folder under the checkpoint folder by default).
@@ -295,14 +279,9 @@ def select_models(spark: SparkSession, base_dir: str, families: dict = FAMILIES,
     return ranked
 
 
-def compare_families(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic regression, forest and boosted trees at one setting each, compared as in ``select_models``."""
-    return select_models(spark, base_dir, ONE_SETTING)
-
-
 def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees at one setting: 50 rounds of depth 3 with learning rate 0.1."""
-    return train_boosted(spark, base_dir, ONE_SETTING["boosted"][1])
+    return boosted_grids(spark, base_dir, ONE_SETTING["boosted"][1])
 
 
 def _synthesised(spark: SparkSession, design: SplitDesign) -> DataFrame:
