@@ -32,7 +32,8 @@ def _cut(size: int, fragments: int):
     def cut(batches):
         for whole in batches:
             for batch in slices(whole, "text", 1 << 22):
-                sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], size)
+                # Hashing takes many times the memory of the text, so it gets smaller slices.
+                sets = [s for part in slices(batch, "text", 1 << 20) for s in shingle_sets([t or "" for t in part.column("text").to_pylist()], size)]
                 classes = np.array([int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
                                     for s in sets], np.int64)
                 rows = [(-1 - int(classes[0]) % fragments, batch.column("doc_id").to_pylist(), [len(s) for s in sets], classes, None, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import itertools
 import os
@@ -127,6 +128,14 @@ def lasting_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file, 2 * MAX_PIECES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker process would otherwise keep it for its later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Cut a batch into runs of rows with about ``max_bytes`` of text each, to bound memory."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -135,7 +144,8 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(int(a), int(b - a))
-    pa.default_memory_pool().release_unused()
+    if batch.nbytes > max_bytes:
+        release_memory()
 
 
 def checksum(ids: np.ndarray) -> int:

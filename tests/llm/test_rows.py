@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -48,9 +49,19 @@ def test_empty_lines_go_with_the_block_around_them(spark):
 
 
 def test_alignment_finds_moved_blocks():
-    assert linededup.aligned_lines([(0, 5), (1, 6), (2, 0), (3, 1), (9, 7)]) == {0, 1, 2, 3, 9}
-    assert linededup.aligned_lines([(0, 0), (1, 0), (2, 0)]) == {0, 1, 2}
-    assert linededup.aligned_lines([]) == set()
+    assert linededup.aligned_lines([5, 6, 0, 1, 90, 91, 92, 93, 94, 7], list(range(8))) == {0, 1, 2, 3, 9}
+    assert linededup.aligned_lines([0, 0, 0], [0]) == {0, 1, 2}
+    assert linededup.aligned_lines([1, 2], []) == linededup.aligned_lines([], [1]) == set()
+
+
+def test_alignment_of_many_equal_lines_is_quick():
+    started = time.monotonic()
+    rng = random.Random(0)
+    assert len(linededup.aligned_lines([7] * 5000, [7] * 5000)) == 5000
+    later, earlier = ([rng.choice([7, 7, 7, 8, 1000 * side + i]) for i in range(5000)] for side in (1, 10))
+    shared = {i for i, line in enumerate(later) if line in (7, 8)}
+    assert linededup.aligned_lines(later, earlier) == shared
+    assert time.monotonic() - started < 20
 
 
 def test_conversations_read_back_as_they_were(spark):
