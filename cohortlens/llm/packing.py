@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import saved
-from cohortlens.llm.tokens import TextEncoder, checksum, slices
+from cohortlens.llm.tokens import TextEncoder, checksum, release_memory, slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Lengths are ranked within this many parts each, so that a very common length is no single task's work.
@@ -37,6 +37,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
+        del encoder
+        release_memory()
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return slim.mapInArrow(cut, _PIECES)
 

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct pieces that an encoder remembers before it starts afresh (about 100 MB).
-MAX_PIECES = 500_000
+#: Distinct pieces that an encoder remembers before it starts afresh (about 60 MB).
+MAX_PIECES = 300_000
 _ASCII = np.arange(256)
 _SPACE = np.isin(_ASCII, [9, 10, 13, 32])
 _WORD = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -125,7 +125,7 @@ class TextEncoder:
 @functools.lru_cache(maxsize=1)
 def lasting_encoder(tokenizer_file: str) -> TextEncoder:
     """An encoder that a process keeps from task to task: faster for many short tasks, for about 200 MB."""
-    return TextEncoder(tokenizer_file, 2 * MAX_PIECES)
+    return TextEncoder(tokenizer_file, 1_000_000)
 
 
 def release_memory() -> None:
