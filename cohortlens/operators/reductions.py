@@ -54,11 +54,15 @@ def decisions(model, rows: DataFrame, col: str) -> DataFrame:
     return m.transform(rows).withColumn(col, F.col("prediction")).drop("rawPrediction", "probability", "prediction")
 
 
-def violations(rows: DataFrame, col: str, e: int) -> dict:
-    """Per group: mean decision among its ``y = e`` rows minus the mean among all ``y = e`` rows."""
-    sub = rows.where(F.col("label") == e)
-    overall = sub.agg(F.avg(col)).first()[0] or 0.0
-    return {r.grp: (r.m or 0.0) - overall for r in sub.groupBy("grp").agg(F.avg(col).alias("m")).collect()}
+def outcome(rows: DataFrame, col: str, e: int) -> tuple[float, dict]:
+    """The error rate of a 0/1 decision column, and per group its violation: the mean decision
+    among its ``y = e`` rows minus the mean among all ``y = e`` rows."""
+    cells = rows.groupBy("grp", "label").agg(F.sum(col).alias("chosen"), F.count(F.lit(1)).alias("n")).collect()
+    n = sum(r.n for r in cells)
+    wrong = sum(r.n - r.chosen if r.label == 1 else r.chosen for r in cells)
+    own = [r for r in cells if r.label == e]
+    overall = sum(r.chosen for r in own) / max(sum(r.n for r in own), 1)
+    return wrong / max(n, 1), {r.grp: r.chosen / r.n - overall for r in own}
 
 
 def exponentiated_gradient(rows: DataFrame, constraint: str = "fpr", eps: float = 0.01,
@@ -67,6 +71,11 @@ def exponentiated_gradient(rows: DataFrame, constraint: str = "fpr", eps: float
 
     Returns ``(models, history)``; the mixture's decision for a row is a hash
     draw against the mean vote of ``models``.
+
+    Every round's best response gives a lower bound on what any mixture can reach, the
+    mixture itself an upper one; play ends when this duality gap is at most ``tol``
+    (``eps`` by default).  The mixture's error exceeds that of the best one
+    without violations above ``eps`` by the gap at most.
     """
     e = 1 if constraint == "tpr" else 0
     rows = materialize(rows.select("eid", "features", "label", "grp"))
@@ -77,21 +86,26 @@ def exponentiated_gradient(rows: DataFrame, constraint: str = "fpr", eps: float
     theta_p = np.zeros(len(groups))
     theta_m = np.zeros(len(groups))
     models, history = [], []
-    mean_gamma = np.zeros(len(groups))
+    mean_gamma, mean_error, lower = np.zeros(len(groups)), 0.0, 0.0
     for t in range(max_rounds):
         ex = np.exp(np.concatenate([theta_p, theta_m]))
         lam_all = B * ex / (1.0 + ex.sum())
         lam = {g: float(lam_all[i] - lam_all[len(groups) + i]) for i, g in enumerate(groups)}
         model = _best_response(rows, lam, p_ae, p_e, e)
         scored = decisions(model, rows, "_h")
-        gam = violations(scored, "_h", e)
+        error, gam = outcome(scored, "_h", e)
         gamma = np.array([gam.get(g, 0.0) for g in groups])
         models.append(model)
         mean_gamma = mean_gamma + (gamma - mean_gamma) / (t + 1)
+        mean_error += (error - mean_error) / (t + 1)
+        value = error + sum(lam[g] * v for g, v in zip(groups, gamma)) - eps * float(lam_all.sum())
+        lower += (value - lower) / (t + 1)
         theta_p += eta * (gamma - eps)
         theta_m += eta * (-gamma - eps)
-        history.append({"round": t, "max_violation": float(np.abs(mean_gamma).max() if len(groups) else 0.0)})
-        if history[-1]["max_violation"] <= (tol if tol is not None else eps):
+        worst = float(np.abs(mean_gamma).max()) if len(groups) else 0.0
+        gap = mean_error + B * max(0.0, worst - eps) - lower
+        history.append({"round": t, "error": mean_error, "max_violation": worst, "duality_gap": gap})
+        if gap <= (tol if tol is not None else eps):
             break
     return models, history
 
@@ -117,8 +131,7 @@ def grid_reduction(rows: DataFrame, constraint: str = "fpr", points: int = 10, b
         full = {g: lam.get(g, 0.0) for g in p_ae}
         model = _best_response(rows, full, p_ae, p_e, e)
         scored = decisions(model, rows, "_h")
-        err = scored.agg(F.avg((F.col("_h") != F.col("label")).cast("double"))).first()[0]
-        gam = violations(scored, "_h", e)
+        err, gam = outcome(scored, "_h", e)
         worst = max((abs(v) for v in gam.values()), default=0.0)
         results.append({"lambda": lam, "error": err, "max_violation": worst, "objective": 0.5 * err + 0.5 * worst,
                         "model": model})
