@@ -15,7 +15,9 @@ every fit and every violation count is a distributed job.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,16 @@ def _group_shares(rows: DataFrame, e: int) -> tuple[dict, float, int]:
     return p_ae, sum(p_ae.values()), n
 
 
-def _best_response(rows: DataFrame, lam: dict, p_ae: dict, p_e: float, e: int, max_iter: int = 100,
+def _best_response(rows: DataFrame, lam: dict, p_ae: dict, p_e: float, e: int, max_iter: int = 30,
                    C: float = 1.0):
     total = sum(lam.values())
     term = F.create_map(*[x for a, v in lam.items() for x in (F.lit(a), F.lit(v / p_ae[a] - total / p_e))])
     cost = (1 - 2 * F.col("label")).cast("double") + F.when(F.col("label") == e, F.coalesce(term[F.col("grp")], F.lit(0.0))).otherwise(0.0)
     data = rows.withColumn("_cost", cost).select("features", (F.col("_cost") < 0).cast("double").alias("y"),
                                                  F.abs("_cost").alias("w"))
-    classes = data.where(F.col("w") > 0).select("y").distinct().count()
-    if classes < 2:
-        const = data.where(F.col("w") > 0).agg(F.max("y")).first()[0]
-        return ("const", float(const or 0.0))
-    total_w = data.agg(F.sum("w")).first()[0]
+    total_w, low, high = data.where(F.col("w") > 0).agg(F.sum("w"), F.min("y"), F.max("y")).first()
+    if low == high:
+        return ("const", float(high or 0.0))
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=1.0 / (C * total_w),
                             standardization=False, maxIter=max_iter)
     return ("lr", lr.fit(data))
@@ -54,6 +54,19 @@ def decisions(model, rows: DataFrame, col: str) -> DataFrame:
     return m.transform(rows).withColumn(col, F.col("prediction")).drop("rawPrediction", "probability", "prediction")
 
 
+def mean_vote(models: list, rows: DataFrame, col: str) -> DataFrame:
+    """Adds the share of best responses that decide 1."""
+    size = max((len(m.coefficients) for kind, m in models if kind != "const"), default=0)
+    weights = np.array([np.zeros(size) if kind == "const" else m.coefficients.toArray() for kind, m in models]).reshape(len(models), size)
+    shifts = np.array([m - 0.5 if kind == "const" else m.intercept for kind, m in models])
+
+    @F.pandas_udf("double")
+    def vote(features: pd.Series) -> pd.Series:
+        x = np.stack(features.to_numpy())[:, :size]
+        return pd.Series((x @ weights.T + shifts > 0).mean(1))
+    return rows.withColumn(col, vote(vector_to_array("features")))
+
+
 def outcome(rows: DataFrame, col: str, e: int) -> tuple[float, dict]:
     """The error rate of a 0/1 decision column, and per group its violation: the mean decision
     among its ``y = e`` rows minus the mean among all ``y = e`` rows."""

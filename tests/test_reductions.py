@@ -37,6 +37,8 @@ def test_the_gap_bounds_the_distance_to_the_best_mixture(spark):
     assert len(models) == len(history) and last["duality_gap"] > -1e-9
     assert last["error"] <= best + last["duality_gap"] + 1e-9
     assert last["duality_gap"] < history[0]["duality_gap"]
+    votes = {r.grp: r.vote for r in rd.mean_vote(models, _rows(spark), "vote").select("grp", "vote").distinct().collect()}
+    assert abs(_error(votes) - last["error"]) < 1e-9
 
 
 def test_error_and_violations_of_decisions(spark):
