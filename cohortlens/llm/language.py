@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 
 import numpy as np
@@ -18,11 +17,14 @@ from cohortlens.llm.tokens import slices
 DIMENSIONS = 4096
 #: Lengths in characters for which the least similarity of a known text is learned.
 LENGTHS = [4 << i for i in range(11)]
-_LETTER = re.compile(r"[^\W\d_]")
 #: Every ASCII byte that is no letter becomes a space; bytes beyond ASCII belong to letters.
 _PLAIN = np.array([b if b >= 0x80 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def trigram_counts(text: str) -> np.ndarray:
     """How often each hashed trigram of lower-case letters and gaps occurs in the whole text."""
     raw = _PLAIN[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
@@ -77,7 +79,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Nearest language, cosine, and whether the text is too far from it."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return "und", 0.0, True
         near = self.centres @ _vector(text, self.idf)
         best = int(np.argmax(near))
@@ -106,7 +108,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, centroids:
         centres = _centroids(vectors, centroids)
         least: list[float] = []
         for length in LENGTHS:
-            near = [(centres @ _vector(t[:length], idf)).max() for t in rows["text"] if len(t) >= length and _LETTER.search(t[:length])]
+            near = [(centres @ _vector(t[:length], idf)).max() for t in rows["text"] if len(t) >= length and has_letter(t[:length])]
             # Where few rows are that long, the cut for shorter texts holds.
             known = slack * float(np.quantile(near, 0.01)) if len(near) >= 20 or near and not least else 0.0
             least.append(max(known, *least[-1:], 1e-9))

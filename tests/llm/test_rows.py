@@ -142,6 +142,7 @@ def test_languages_of_texts_not_learned_from(spark):
     assert np.mean([found[i]["lang_pred"] == lang for i, _, lang in rows[200:]]) > 0.97
     assert not any(found[i]["rejected"] for i, _, _ in rows[200:])
     assert [(found[i]["lang_pred"], found[i]["rejected"]) for i in (1000, 1001)] == [("und", True)] * 2
+    assert model.predict("½ ² 12")[0] == "und"
     assert found[1002]["rejected"] and all(0 <= r["score"] <= 1 for r in found.values())
     nothing = language.fit_languages(learned.limit(0))
     assert {r["lang_pred"] for r in language.identify_languages(asked, nothing).collect()} == {"und"}
