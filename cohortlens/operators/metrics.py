@@ -173,8 +173,8 @@ def gaussian_density(scored: DataFrame, by: Sequence[str], value_col: str = "sco
                      grid_points: int = 101, grid_divisor: int = 100) -> DataFrame:
     """Gaussian kernel density on the grid ``x = i / grid_divisor`` with bandwidth ``sd * n^(-1/5)``.
 
-    Values are collapsed to distinct values with counts before the grid is
-    generated, so the work is ``distinct values x grid points``.
+    Every grid point has its own sum over the rows, kept side by side in one
+    aggregate, so no row is multiplied and each task sends on one row per group.
     """
     by = list(by)
     x = F.col(value_col)
@@ -182,13 +182,12 @@ def gaussian_density(scored: DataFrame, by: Sequence[str], value_col: str = "sco
              .agg(F.count(x).alias("_n"), F.stddev_samp(x).alias("_sd"))
              .withColumn("_h", F.when(F.col("_n") >= 2, F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2))))
     distinct = scored.where(x.isNotNull()).groupBy(*by, x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    gridded = distinct.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))))
-    gridded = gridded.join(stats.select(*by, "_h"), by, "inner")
-    xg = F.col("i").cast("double") / F.lit(float(grid_divisor))
-    z = (xg - F.col("_v")) / F.col("_h")
-    k = F.exp(-(z * z) / 2) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    summed = gridded.where(F.col("_h") > 0).groupBy(*by, "i").agg(F.sum(F.col("_c") * k).alias("_s"))
-    grid = stats.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))))
-    return (grid.join(summed, by + ["i"], "left")
-            .select(*by, F.col("i").cast("int").alias("i"), (F.col("i").cast("double") / F.lit(float(grid_divisor))).alias("x"),
-                    F.when((F.col("_n") >= 2) & (F.col("_h") > 0), F.col("_s") / F.col("_n")).alias("density")))
+    near = distinct.join(stats.select(*by, "_h"), by).where(F.col("_h") > 0)
+
+    def kernel(i: int):
+        z = (F.lit(i / grid_divisor) - F.col("_v")) / F.col("_h")
+        return F.sum(F.col("_c") * F.exp(-(z * z) / 2) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi))))
+    sums = near.groupBy(*by).agg(*[kernel(i).alias(f"_s{i}") for i in range(grid_points)])
+    grid = stats.join(sums, by, "left").select(*by, "_n", "_h", F.posexplode(F.array(*[f"_s{i}" for i in range(grid_points)])).alias("i", "_s"))
+    return grid.select(*by, F.col("i").cast("int").alias("i"), (F.col("i").cast("double") / F.lit(float(grid_divisor))).alias("x"),
+                       F.when((F.col("_n") >= 2) & (F.col("_h") > 0), F.col("_s") / F.col("_n")).alias("density"))

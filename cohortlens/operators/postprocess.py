@@ -137,12 +137,17 @@ def reject_option_search(scored: DataFrame, names: Sequence[str], gap_kind: dict
     (``opportunity``: TPR gap; ``odds``: average odds error) of its decisions;
     ties go to the higher mean balanced accuracy, then the smaller ``(t, m)``.
     Candidates below ``min_balanced_accuracy`` are skipped when a floor is given.
+
+    All thresholds and band edges are multiples of ``1 / steps``, so every candidate
+    treats the scores between two of these alike; they are counted as one score.
     """
     from .cumulative import hash_rank
 
     by = list(by)
     flags = flag_columns(names)
     ranked = hash_rank(scored, by + ["label"], salt).withColumn("fold", ((F.col("rank") - 1) % folds).cast("int"))
+    place = F.col("score") * steps
+    ranked = ranked.withColumn("score", F.when(F.abs(place - F.round(place)) > 1e-6, (F.floor(place) + 0.5) / steps).otherwise(F.col("score")))
     counts = ranked.groupBy(*by, "fold", *flags, "label", "score").agg(F.count(F.lit(1)).alias("n"))
     long = (unpivot_flags(counts, names, by + ["fold", "label", "score", "n"])
             .groupBy(*by, "attribute", "fold", "grp", "label", "score").agg(F.sum("n").alias("n")))

@@ -322,7 +322,7 @@ def train_resampled_models(spark: SparkSession, base_dir: str, out_dir: str | No
     for scheme, resampled in schemes.items():
         codes = materialize(_double_label(resampled))
         params = json.dumps({"resampling": scheme})
-        fits += [("logistic", params, LogisticRegression(featuresCol="features", labelCol="label", maxIter=200),
+        fits += [("logistic", params, LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(codes.count(), 1), standardization=False, maxIter=200),
                   materialize(pp.linear_vectors(codes, tree.columns, linear.columns))),
                  ("forest", params, RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, seed=42), codes),
                  ("boosted", params, GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=3, seed=42), codes)]
