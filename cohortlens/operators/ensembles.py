@@ -2,7 +2,6 @@
 
 * calibrated linear SVM: a sigmoid fitted on out-of-fold margins, averaged over folds;
 * balanced random forest: every tree sees its own class-balanced sample;
-* AdaBoost (SAMME): reweighted decision stumps, lineage cut by checkpoints;
 * linear / quadratic discriminant analysis from distributed class moments.
 
 Each ``fit`` returns a scoring function ``rows -> rows + score``.
@@ -86,90 +85,6 @@ def balanced_forest(train: DataFrame, n_trees: int = 100, seed: int = 42, parall
     return score
 
 
-def _feature_cuts(x: DataFrame, n_bins: int) -> list[list[float]]:
-    """Candidate split points per feature: approximate quantiles (catalogue-sized, read on the driver)."""
-    long = x.select(F.posexplode("x").alias("f", "v"))
-    probs = [k / n_bins for k in range(1, n_bins)]
-    rows = long.groupBy("f").agg(F.array_sort(F.array_distinct(F.percentile_approx("v", probs, 10000))).alias("c")).collect()
-    cuts = {r.f: list(r.c) for r in rows}
-    return [cuts.get(i, []) for i in range(max(cuts) + 1 if cuts else 0)]
-
-
-def _best_stump(stats: list, cuts: list[list[float]]):
-    """Split with the least weighted error from per-(feature, bin) class weights."""
-    best = None
-    by_f: dict[int, dict[int, tuple[float, float]]] = {}
-    for r in stats:
-        by_f.setdefault(r.f, {})[r.bin] = (r.w0 or 0.0, r.w1 or 0.0)
-    for f in sorted(by_f):
-        bins = by_f[f]
-        n_cuts = len(cuts[f])
-        w0 = np.array([bins.get(b, (0.0, 0.0))[0] for b in range(n_cuts + 1)])
-        w1 = np.array([bins.get(b, (0.0, 0.0))[1] for b in range(n_cuts + 1)])
-        c0, c1 = np.cumsum(w0), np.cumsum(w1)
-        t0, t1 = c0[-1], c1[-1]
-        for k in range(n_cuts):
-            l0, l1, r0, r1 = c0[k], c1[k], t0 - c0[k], t1 - c1[k]
-            left, right = (1 if l1 > l0 else 0), (1 if r1 > r0 else 0)
-            err = min(l0, l1) + min(r0, r1)
-            if best is None or err < best[0] - 1e-15:
-                best = (err, f, cuts[f][k], left, right)
-    return best
-
-
-def adaboost(train: DataFrame, rounds: int = 200, n_bins: int = 32, checkpoint_every: int = 10):
-    """SAMME boosting of weighted decision stumps (least weighted error split).
-
-    Each round is one distributed aggregate: class weights per (feature, bin)
-    over the rows' precomputed bin indices, combined map-side; the split is
-    chosen on the driver from that catalogue-sized table.  Weights renormalise
-    analytically (their sum after an update is ``2 (1 - err)``) and the weight
-    table is materialised every ``checkpoint_every`` rounds.
-
-    Returns ``(stages, score)``; ``score(rows, n_rounds)`` uses the first rounds only.
-    """
-    x = train.select("eid", F.col("label").cast("int").alias("label"), vector_to_array("features").alias("x"))
-    x = materialize(x)
-    cuts = _feature_cuts(x, n_bins)
-    cut_lit = F.array(*[F.array(*[F.lit(float(c)) for c in cs]).cast("array<double>") for cs in cuts])
-    n = x.count()
-    data = materialize(x.withColumn("bins", F.transform("x", lambda v, i: F.size(F.filter(F.element_at(cut_lit, i + 1), lambda c: c < v))))
-                       .withColumn("w", F.lit(1.0 / n)).drop("eid"))
-    stages = []
-    for t in range(rounds):
-        stats = (data.select("label", "w", F.posexplode("bins").alias("f", "bin"))
-                 .groupBy("f", "bin")
-                 .agg(F.sum(F.when(F.col("label") == 0, F.col("w")).otherwise(0.0)).alias("w0"),
-                      F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0.0)).alias("w1"))).collect()
-        best = _best_stump(stats, cuts)
-        if best is None:
-            break
-        err, f, c, left, right = best
-        if err <= 1e-12:
-            stages.append((f, c, left, right, 10.0))
-            break
-        if err >= 0.5:
-            break
-        alpha = float(np.log((1 - err) / err))
-        stages.append((f, c, left, right, alpha))
-        pred = F.when(F.element_at("x", f + 1) <= F.lit(c), F.lit(left)).otherwise(F.lit(right))
-        factor = F.when(pred != F.col("label"), F.lit(float(np.exp(alpha)))).otherwise(F.lit(1.0))
-        data = data.withColumn("w", F.col("w") * factor / F.lit(2.0 * (1.0 - err)))
-        if (t + 1) % checkpoint_every == 0:
-            data = materialize(data)
-
-    def score(rows: DataFrame, n_rounds: int | None = None) -> DataFrame:
-        use = stages[: (n_rounds or len(stages))]
-        arr = vector_to_array("features")
-        total = float(sum(a for *_, a in use)) or 1.0
-        votes = [F.lit(a) * F.when(arr[f] <= F.lit(c), F.lit(float(lft))).otherwise(F.lit(float(rgt)))
-                 for f, c, lft, rgt, a in use]
-        vote = sum(votes[1:], votes[0]) if votes else F.lit(0.0)
-        return rows.withColumn("score", vote / F.lit(total))
-
-    return stages, score
-
-
 def _moment_partials(dim: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, list] = {}

@@ -82,3 +82,24 @@ def gaussian_nb_score(matrix: DataFrame, priors: DataFrame, stats: DataFrame) ->
            .agg(F.sum(ll(0)).alias("l0"), F.sum(ll(1)).alias("l1")))
     d = (F.col("l0") + F.lit(lp.get(0, float("-inf")))) - (F.col("l1") + F.lit(lp.get(1, float("-inf"))))
     return per.select("eid", (1.0 / (1.0 + F.exp(d))).alias("score"))
+
+
+def bernoulli_nb_fit(matrix: DataFrame, labels: DataFrame, alpha: float = 1.0, cut: float = 0.0) -> tuple[DataFrame, float]:
+    """How much each feature speaks for class 1 when it is above ``cut`` and when not, and the log-odds of the classes.
+
+    A feature's chance of being above is ``(n_above + alpha) / (n + 2 alpha)`` per class.
+    """
+    n = {int(r.label): r.n for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    above = (matrix.where(F.col("value") > cut).join(labels.select("eid", "label"), "eid")
+             .groupBy("position").agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)]))
+    chance = [(F.coalesce(f"n{c}", F.lit(0)) + alpha) / (n.get(c, 0) + 2 * alpha) for c in (0, 1)]
+    evidence = (matrix.select("position").distinct().join(above, "position", "left")
+                .select("position", F.log(chance[1] / chance[0]).alias("above"), F.log((1 - chance[1]) / (1 - chance[0])).alias("below")))
+    prior = math.log(n[1] / n[0]) if n.get(0) and n.get(1) else math.inf if n.get(1) else -math.inf
+    return evidence, prior
+
+
+def bernoulli_nb_score(matrix: DataFrame, evidence: DataFrame, prior: float, cut: float = 0.0) -> DataFrame:
+    """``(eid, score)``: posterior probability of class 1 under independent yes-or-no features."""
+    odds = F.sum(F.when(F.col("value") > cut, F.col("above")).otherwise(F.col("below"))) + F.lit(prior)
+    return matrix.join(evidence, "position").groupBy("eid").agg((1.0 / (1.0 + F.exp(-odds))).alias("score"))

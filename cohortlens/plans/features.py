@@ -35,7 +35,7 @@ def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical baseline values with missing ones filled by the field's most frequent value."""
     cells, people, ids = categorical_cells(spark, base_dir)
     dense = ft.densify(cells, people, ids)
-    return ft.impute_with(dense, ft.modes(cells), "mode").select(
+    return ft.impute_with(dense, small_table(ft.modes(cells)), "mode").select(
         F.col("eid").cast("long"), F.col("field_id").cast("int"), "value", "was_null")
 
 
@@ -52,7 +52,7 @@ def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous baseline values with missing ones filled by the field's exact median."""
     cells, people, ids = continuous_cells(spark, base_dir)
     dense = ft.densify(cells, people, ids)
-    return ft.impute_with(dense, ft.medians(cells), "median").select(
+    return ft.impute_with(dense, small_table(ft.medians(cells)), "median").select(
         F.col("eid").cast("long"), F.col("field_id").cast("int"), F.col("value").cast("double"), "was_null")
 
 
@@ -60,7 +60,7 @@ def minmax_scale(spark: SparkSession, base_dir: str, fit_eids: DataFrame | None
     """Median-imputed continuous values scaled by the min and max of the fit rows (all by default)."""
     imputed = impute_median(spark, base_dir).select("eid", "field_id", "value")
     fit = imputed if fit_eids is None else imputed.join(fit_eids.select("eid"), "eid", "left_semi")
-    return ft.minmax_apply(imputed, ft.min_max(fit)).select("eid", "field_id", "value")
+    return ft.minmax_apply(imputed, small_table(ft.min_max(fit))).select("eid", "field_id", "value")
 
 
 def impute_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def impute_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
     t = clean_parts(spark, base_dir)["table"].where("is_sentinel_field")
     cells = t.select("eid", "field_id", F.col("num_value").alias("value"))
     fit = cells.where(F.col("value") != -1)
-    med = ft.medians(fit)
+    med = small_table(ft.medians(fit))
     return (cells.join(med, "field_id", "left")
             .select(F.col("eid").cast("long"), F.col("field_id").cast("int"),
                     F.when((F.col("value") == -1) & F.col("median").isNotNull(), F.col("median"))
@@ -79,14 +79,14 @@ def one_hot(spark: SparkSession, base_dir: str, fit_eids: DataFrame | None = Non
     """Mode-imputed categorical values as one indicator per sorted level (two-level fields drop the first)."""
     imputed = impute_mode(spark, base_dir).select("eid", "field_id", "value")
     fit = imputed if fit_eids is None else imputed.join(fit_eids.select("eid"), "eid", "left_semi")
-    return ft.one_hot_apply(imputed, ft.one_hot_levels(fit)).select("eid", "field_id", "level", "indicator")
+    return ft.one_hot_apply(imputed, small_table(ft.one_hot_levels(fit))).select("eid", "field_id", "level", "indicator")
 
 
 def ordinal_encode(spark: SparkSession, base_dir: str, fit_eids: DataFrame | None = None) -> DataFrame:
     """Categorical values as their sorted-level index; missing and unseen take the modal index."""
     cells, people, ids = categorical_cells(spark, base_dir)
     fit = cells if fit_eids is None else cells.join(fit_eids.select("eid"), "eid", "left_semi")
-    levels, modal = ft.ordinal_fit(fit)
+    levels, modal = map(small_table, ft.ordinal_fit(fit))
     dense = ft.densify(cells, people, ids)
     return ft.ordinal_apply(dense, levels, modal).select(F.col("eid").cast("long"), F.col("field_id").cast("int"), "code")
 

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import boosting as bo
 from ..operators import ensembles as en
 from ..operators import learners as ln
 from ..operators import neighbours as nn
@@ -39,8 +40,9 @@ FOREST_GRID = {"numTrees": [10, 50, 100], "maxDepth": [5, 10, 30], "minInstances
 TREE_GRID = {"impurity": ["gini", "entropy"], "maxDepth": [5, 10, 30]}
 # Logistic regression inverse regularisation strengths.
 LOGISTIC_C = [0.01, 0.1, 1.0]
-# AdaBoost round counts (evaluated on one fit of the largest).
+# AdaBoost round counts (evaluated on one fit of the largest) and learning rates.
 ADABOOST_ROUNDS = [50, 100, 200]
+ADABOOST_RATES = [0.01, 0.1, 1.0]
 # Neighbour counts of the k-nearest-neighbour vote (each with uniform and distance weights).
 KNN_K = [3, 5, 7]
 # Discriminant variants: (kind, shrinkage).
@@ -157,12 +159,13 @@ def train_balanced_forest(spark: SparkSession, base_dir: str, n_trees: int = 100
     return _report([("balanced_forest", json.dumps({"trees": n_trees}), scorer(sd.rows))])
 
 
-def train_adaboost(spark: SparkSession, base_dir: str, rounds: Sequence[int] = ADABOOST_ROUNDS) -> DataFrame:
-    """AdaBoost of decision stumps; 50-, 100- and 200-round ensembles read from one 200-round fit."""
+def train_adaboost(spark: SparkSession, base_dir: str, rounds: Sequence[int] = ADABOOST_ROUNDS,
+                   rates: Sequence[float] = ADABOOST_RATES) -> DataFrame:
+    """AdaBoost of decision stumps per learning rate; smaller ensembles are the first stumps of the largest."""
     sd = SplitDesign(spark, base_dir, "tree")
-    stages, scorer = en.adaboost(sd.train, max(rounds))
-    return _report([("adaboost", json.dumps({"rounds": r, "fitted_rounds": min(r, len(stages))}),
-                     scorer(sd.rows, r)) for r in rounds])
+    fitted = bo.fit_adaboost(sd.train, max(rounds), rates)
+    return _report([("adaboost", json.dumps({"learning_rate": rate, "rounds": r, "fitted_rounds": min(r, len(stumps))}),
+                     sd.rows.withColumn("score", bo.vote_share(stumps[:r]))) for rate, stumps in fitted.items() for r in rounds])
 
 
 def train_discriminant(spark: SparkSession, base_dir: str, variants=DISCRIMINANT_VARIANTS) -> DataFrame:
