@@ -44,12 +44,32 @@ def test_hits_equal_a_word_by_word_search(spark):
 
 def test_a_passage_with_a_changed_word_is_near(spark):
     item = " ".join(f"t{i}" for i in range(20))
-    rows = [item.replace("t9 ", "other "), item, "t9 t9 t9"]
+    rows = [item.replace("t9 ", "other "), item, "t3 t15 t9 t1"]
     found = mark_contamination(documents(spark, rows), spark.createDataFrame([(5, item)], "item_id long, text string"))
     got = {r["doc_id"]: (r["n_hit"], r["item_ids"], r["near_item_ids"]) for r in found.collect()}
     assert got == {0: (0, [], [5]), 1: (20, [5], []), 2: (0, [], [])}
 
 
+def test_one_word_changed_inserted_or_missing_is_near(spark):
+    """Every item is looked for in documents that hold it with one edit and nothing else of it."""
+    rng = random.Random(8)
+    items, rows, edits = [], [], []
+    for i in range(60):
+        item = words(rng, rng.randint(12, 16)) + [f"rare{i}"]
+        rng.shuffle(item)
+        items.append((i, " ".join(item)))
+        at = rng.randint(3, len(item) - 4)
+        for edited in (item[:at] + [f"new{i}"] + item[at + 1:], item[:at] + [f"more{i}"] + item[at:], item[:at] + item[at + 1:]):
+            rows.append(" ".join(words(rng, 30) + edited + words(rng, 30)))
+            edits.append(i)
+    clean = texts(9, 60)
+    found = mark_contamination(documents(spark, rows + clean), spark.createDataFrame(items, "item_id long, text string"))
+    # An edit near the end of a long item leaves a whole passage, which is an exact match.
+    got = {r["doc_id"]: r["near_item_ids"] + r["item_ids"] for r in found.collect()}
+    assert sum(i in got[k] for k, i in enumerate(edits)) >= 0.95 * len(edits)
+    assert not any(got[len(rows) + k] for k in range(len(clean)))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r["n_words"] for r in mark_contamination(documents(spark, ["a b"]), none).collect()] == [2]
