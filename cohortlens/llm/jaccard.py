@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import components
 from cohortlens.llm.shingles import shingle_sets
 from cohortlens.llm.storage import saved
-from cohortlens.llm.tokens import slices
+from cohortlens.llm.tokens import release_memory, slices
 
 #: Characters of text per fragment of the n-gram order, so that a fragment fits a task at any corpus size.
 CHARS_PER_FRAGMENT = 1 << 23
 #: Fragments in which the overlap of a candidate pair is counted.
 OVERLAP_FRAGMENTS = 4
 #: N-grams of a fragment that a task compares at once.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def _cut(size: int, fragments: int):
@@ -51,6 +51,7 @@ def _cut(size: int, fragments: int):
                 kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  ["fragment", "doc_id", "n", "class", "grams", "owners"])
+        release_memory()
     return cut
 
 
@@ -110,10 +111,13 @@ def _shared(batches):
             if row["fragment"] != at:
                 yield shared_rows(*fragment.merge())
                 at, fragment = row["fragment"], _Fragment()
+                release_memory()
             owners = np.array(row["class"], np.int64)[np.frombuffer(row["owners"], np.uint32)]
             for found in fragment.add(np.frombuffer(row["grams"], np.uint64), owners):
                 yield shared_rows(*found)
     yield shared_rows(*fragment.merge())
+    del fragment
+    release_memory()
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
