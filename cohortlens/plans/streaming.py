@@ -14,6 +14,9 @@ from ..streaming.cells import current_cells, start_ingest
 from ..streaming.monitor import current_rates, start_monitor
 from .defaults import ALL_ATTRIBUTES
 
+#: Delivery files read by one batch.  Every batch has a fixed cost, so many small files go together.
+BATCH_BYTES = 1 << 30
+
 
 def ingest_field_cells_stream(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
     """Stream delivered field cells into the keyed cell table and return the table once caught up."""
@@ -23,7 +26,7 @@ def ingest_field_cells_stream(spark: SparkSession, base_dir: str, source: str |
         # A table in one file is picked out of the delivery folder.
         table, glob = base_dir, os.path.basename(table)
     q = start_ingest(spark, table, os.path.join(work, "table"), os.path.join(work, "checkpoint"),
-                     max_files_per_trigger=1, file_glob=glob)
+                     file_glob=glob, max_bytes_per_trigger=BATCH_BYTES)
     q.awaitTermination()
     return current_cells(spark, os.path.join(work, "table"))
 

@@ -30,11 +30,10 @@ def cell_aggregates(lines: DataFrame) -> DataFrame:
     """Per cell key: winning value, first and last delivery and line count (batch or stream)."""
     v = clean_text("value")
     return (lines.groupBy(*CELL_KEY)
-            .agg(F.max(F.struct(F.col("delivered_at").alias("t"), v.isNotNull().alias("has"), v.alias("v"))).alias("w"),
+            .agg(F.max(F.struct(F.col("delivered_at").alias("last_delivered_at"), v.alias("value"))).alias("w"),
                  F.min("delivered_at").alias("first_delivered_at"),
-                 F.max("delivered_at").alias("last_delivered_at"),
                  F.count(F.lit(1)).alias("line_count"))
-            .select(*CELL_KEY, F.col("w.v").alias("value"), "first_delivered_at", "last_delivered_at", "line_count"))
+            .select(*CELL_KEY, "w.value", "first_delivered_at", "w.last_delivered_at", "line_count"))
 
 
 def _upsert(table_dir: str):
@@ -53,16 +52,19 @@ def _upsert(table_dir: str):
 
 def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 file_glob: str | None = None):
+                 file_glob: str | None = None, max_bytes_per_trigger: int | None = None):
     """Start the ingest query over the Parquet delivery files in folder ``source`` (a table's part files, for one).
 
     ``file_glob`` restricts the files read (for a folder shared with other tables).
+    A batch takes ``max_files_per_trigger`` files or ``max_bytes_per_trigger`` bytes, or else all there are.
     """
     reader = spark.readStream.schema(SCHEMAS["field_values"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     lines = reader.parquet(source)
     writer = (lines.writeStream
               .foreachBatch(_upsert(table_dir)).option("checkpointLocation", checkpoint))
@@ -73,7 +75,7 @@ def start_ingest(spark: SparkSession, source: str, table_dir: str, checkpoint: s
 def current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed cell table: each key's lines merged over all batches."""
     log = spark.read.option("basePath", table_dir).parquet(os.path.join(table_dir, "batch_id=*", "attempt=*"))
-    winner = F.max(F.struct("last_delivered_at", F.col("value").isNotNull().alias("has"), "value")).alias("w")
+    winner = F.max(F.struct("last_delivered_at", "value")).alias("w")
     return (log.groupBy(*CELL_KEY)
             .agg(winner, F.min("first_delivered_at").alias("first_delivered_at"), F.sum("line_count").alias("line_count"))
             .select(*CELL_KEY, "w.value", "first_delivered_at", "w.last_delivered_at", "line_count"))

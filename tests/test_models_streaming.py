@@ -101,6 +101,8 @@ def test_stream_reads_a_table_of_part_files(spark, sf001):
     got, expected = ingest_field_cells_stream(spark, base), cell_aggregates(lines)
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Small part files share a batch.
+    assert len({path.split("batch_id=")[1].split("/")[0] for path in got.inputFiles()}) == 1
 
 
 def test_discriminant_moments_equal_numpy(spark):
