@@ -38,6 +38,15 @@ def test_a_block_must_stand_in_one_earlier_document(spark):
     assert found == dict(enumerate(rows)) | {4: "own", 6: ""}
 
 
+def test_a_block_with_gaps_is_found_in_any_earlier_document(spark):
+    rng = random.Random(8)
+    line = [" ".join(words(rng, 10)) for _ in range(4)]
+    rows = [f"{line[0]}\nown", f"{line[1]}\nown", f"{line[2]}\nown",  # the first holders of the lines
+            "\n".join([line[0], "gap", line[1], "gap", line[2]]), "\n".join(["new", *line[:3]]), "\n".join([line[2], line[1], line[0]])]
+    found = {r["doc_id"]: r["text"] for r in linededup.delete_repeated_lines(documents(spark, rows)).collect()}
+    assert found == dict(enumerate(rows)) | {4: "new"}
+
+
 def test_empty_lines_go_with_the_block_around_them(spark):
     rng = random.Random(7)
     line = [" ".join(words(rng, 10)) for _ in range(5)]
