@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.hashing import hash32
 from ..session import materialize
 from .cumulative import hash_rank
 from .learners import with_balanced_weights
-from .sampling import undersample
+from .sampling import class_counts, minority_label
 
 
 def _p1(col: str = "probability"):
@@ -63,9 +64,22 @@ def calibrated_svm(train: DataFrame, C: float = 0.1, folds: int = 5, salt: str =
 
 
 def balanced_forest(train: DataFrame, n_trees: int = 100, seed: int = 42, parallelism: int = 8):
-    """Trees that each see their own class-balanced undersample and random features per split; mean probability."""
+    """Trees that each see their own class-balanced undersample and random features per split; mean probability.
+
+    A tree's sample is drawn on the ids alone; the features are read where they
+    are.  ``train`` has one row per eid.
+    """
+    counts = class_counts(train)
+    few = minority_label(counts)
+    size = min(counts.values()) if len(counts) > 1 else 0
+    many = materialize(train.where(F.col("label") != few).select("eid"))
+
     def tree(i: int):
-        sample, _ = undersample(train, 1.0, salt=f"balanced_forest_{i}")
+        salt = f"balanced_forest_{i}"
+        draw = hash32(salt, "eid")
+        last = hash_rank(many, [], salt).where(F.col("rank") == size).select("eid", draw.alias("draw")).first()
+        drawn = (draw < last.draw) | ((draw == last.draw) & (F.col("eid") <= last.eid)) if last else F.lit(False)
+        sample = train.where((F.col("label") == few) | drawn)
         # A single tree would look at every feature by default.
         rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1, maxDepth=10,
                                     featureSubsetStrategy="sqrt", seed=seed + i)

@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from cohortlens.operators import boosting as bo
 from cohortlens.operators import ensembles as en
 from cohortlens.operators import learners as ln
+from cohortlens.operators.sampling import undersample
 
 
 def _rows(spark, x, y):
@@ -75,6 +76,18 @@ def test_bernoulli_bayes_equals_counting(spark):
     np.testing.assert_allclose([got[i] for i in range(len(y))], 1 / (1 + np.exp(logs[0] - logs[1])))
 
 
+def test_balanced_samples_are_drawn_without_moving_features(spark, monkeypatch):
+    x, y = _noisy(8, 120)
+    rows, moved, ranked = _rows(spark, x, (y & (np.arange(120) % 3 == 0)).astype(int)), [], en.hash_rank
+    monkeypatch.setattr(en, "hash_rank", lambda df, *args, **kw: moved.append(df.columns) or ranked(df, *args, **kw))
+    fitted = []
+    fit = en.RandomForestClassifier.fit
+    monkeypatch.setattr(en.RandomForestClassifier, "fit", lambda self, df: fitted.append({r.eid for r in df.collect()}) or fit(self, df))
+    en.balanced_forest(rows, 2, parallelism=1)
+    assert moved == [["eid"], ["eid"]]
+    assert fitted == [{r.eid for r in undersample(rows, 1.0, f"balanced_forest_{i}")[0].collect()} for i in range(2)]
+
+
 @pytest.mark.parametrize("fit", [en.calibrated_svm, lambda rows: en.balanced_forest(rows, 8)], ids=["calibrated_svm", "balanced_forest"])
 def test_scores_are_probabilities_that_rank_new_rows(spark, fit):
     x, y = _noisy(6, 200)
