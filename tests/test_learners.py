@@ -76,6 +76,16 @@ def test_bernoulli_bayes_equals_counting(spark):
     np.testing.assert_allclose([got[i] for i in range(len(y))], 1 / (1 + np.exp(logs[0] - logs[1])))
 
 
+def test_cells_with_labels_are_scored_without_sorting_them(spark):
+    x, y = _noisy(9, 60)
+    labels = spark.createDataFrame([(i, int(c)) for i, c in enumerate(y)], "eid long, label int")
+    cells = spark.createDataFrame([(i, int(y[i]), f, float(v)) for i, row in enumerate(x) for f, v in enumerate(row)], "eid long, label int, position int, value double")
+    found = ln.gaussian_nb_score(cells, *ln.gaussian_nb_fit(cells, labels))
+    apart = ln.gaussian_nb_score(cells.drop("label"), *ln.gaussian_nb_fit(cells.drop("label"), labels))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.eid: r.score for r in found.collect()} == pytest.approx({r.eid: r.score for r in apart.collect()})
+
+
 def test_balanced_samples_are_drawn_without_moving_features(spark, monkeypatch):
     x, y = _noisy(8, 120)
     rows, moved, ranked = _rows(spark, x, (y & (np.arange(120) % 3 == 0)).astype(int)), [], en.hash_rank
