@@ -13,7 +13,7 @@ import pytest
 from cohortlens.llm.packing import pack_documents, plan_sequences
 from cohortlens.llm.storage import fresh_path
 from cohortlens.llm.tokenfiles import read_token_files, token_checksums, write_token_files
-from cohortlens.llm.tokens import TextEncoder
+from cohortlens.llm.tokens import _AT_ONCE, TextEncoder
 from tests.llm.corpus import documents, texts
 
 
@@ -95,3 +95,17 @@ def test_plans_use_every_length_and_few_sequences(lengths):
     assert all(sum(combination) <= 1024 for combination, _ in plan)
     least = {1000: 59}.get(len(lengths), -(-sum(lengths) // 1024))
     assert sum(times for _, times in plan) == least
+
+
+def test_many_new_words_are_encoded_a_few_at_a_time(tokenizer_file):
+    encoder, calls = TextEncoder(tokenizer_file), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(sum(map(len, texts)))
+            return own.encode_batch_fast(texts, **options)
+    own, encoder.tokenizer = encoder.tokenizer, Watched()
+    text = " ".join(f"w{i}" for i in range(100_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert len(calls) > 1 and max(calls) <= 2 * _AT_ONCE
+    assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
