@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cohortlens.plans import audit, cohort, scoring
+from cohortlens.operators import fields as fl
+from cohortlens.plans import audit, cohort, features, scoring
 
 
 def _plan(df) -> str:
@@ -39,3 +40,17 @@ def test_score_scan_reads_only_needed_columns(spark, sf001):
     text = _formatted(scoring.prevalence(spark, sf001))
     schemas = [l for l in text.splitlines() if l.startswith("ReadSchema")]
     assert schemas and all("outcome" in l and "eid" in l for l in schemas)
+
+
+def test_cells_are_shuffled_once_and_gaps_found_in_place(spark, sf001):
+    ctx = cohort.FieldContext(spark, sf001)
+    people = fl.by_participant(fl.baseline_table(ctx.t.field_values, ctx.metadata, ctx.lookup))
+    dense = fl.dense_cells(people, [9189, 9034])
+    assert _formatted(dense).count("hashpartitioning(") == 1
+
+
+def test_gaps_become_null_cells(spark):
+    cells = spark.createDataFrame([(1, 7, "a"), (1, 8, "b"), (2, 8, "c"), (2, 9, "d"), (None, 7, "e")], "eid long, field_id int, value string")
+    found = fl.dense_cells(fl.by_participant(cells), [7, 8]).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 7, "a"), (1, 8, "b"), (2, 7, None), (2, 8, "c"), (None, 7, None), (None, 8, None)], key=str)
