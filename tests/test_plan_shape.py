@@ -54,3 +54,8 @@ def test_gaps_become_null_cells(spark):
     found = fl.dense_cells(fl.by_participant(cells), [7, 8]).collect()
     assert sorted(map(tuple, found), key=str) == sorted(
         [(1, 7, "a"), (1, 8, "b"), (2, 7, None), (2, 8, "c"), (None, 7, None), (None, 8, None)], key=str)
+
+
+@pytest.mark.parametrize("job", [features.one_hot, features.ordinal_encode])
+def test_encoders_read_the_delivery_once(spark, sf001, job):
+    assert "field_values.parquet" not in _formatted(job(spark, sf001))
