@@ -150,3 +150,11 @@ def test_knn_scores_match_brute_force_vote(spark, data_root):
             assert got[(int(eid), k, "uniform")] == pytest.approx(yk.mean(), abs=1e-12)
             want = yk[dk == 0].mean() if (dk == 0).any() else (yk / dk).sum() / (1 / dk).sum()
             assert got[(int(eid), k, "distance")] == pytest.approx(want, abs=1e-9)
+
+
+def test_queries_are_not_copied_for_the_cells_they_reach(spark):
+    train, queries = _rows(3, 90, 25, 4)
+    tdf = spark.createDataFrame(train, "tid long, tlabel int, features array<double>")
+    qdf = spark.createDataFrame(queries, "qid long, features array<double>")
+    found = nearest_neighbours(tdf, qdf, 7, n_pivots=8, block_rows=5)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
