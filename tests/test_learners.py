@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
 
@@ -64,6 +65,12 @@ def test_adaboost_ends_on_a_perfect_split_and_without_any(spark):
     assert bo.fit_adaboost(_rows(spark, np.ones((6, 1)), [0, 1] * 3), 5) == {1.0: []}
 
 
+def test_adaboost_sums_reach_the_driver_as_packed_numbers():
+    block = pd.DataFrame({"labels": [np.array([0, 1, 1], np.int8).tobytes()], "bins": [np.array([[0, 1, 1]], np.uint16).tobytes()]})
+    found = next(bo._class_weights([2], [[]], [0.0])(iter([block])))["sums"][0]
+    assert np.frombuffer(found).tolist() == [1.0, 0.0, 0.0, 2.0]
+
+
 def test_bernoulli_bayes_equals_counting(spark):
     x, y = _noisy(5, 60)
     matrix = spark.createDataFrame([(i, f, float(v)) for i, row in enumerate(x) for f, v in enumerate(row)], "eid long, position int, value double")
