@@ -59,3 +59,9 @@ def test_gaps_become_null_cells(spark):
 @pytest.mark.parametrize("job", [features.one_hot, features.ordinal_encode])
 def test_encoders_read_the_delivery_once(spark, sf001, job):
     assert "field_values.parquet" not in _formatted(job(spark, sf001))
+
+
+def test_cleaned_cells_are_stored_by_column(spark, sf001):
+    text = _formatted(cohort.clean_field_table(spark, sf001).select("eid", "num_value"))
+    schemas = [l for l in text.splitlines() if l.startswith("ReadSchema")]
+    assert schemas and all("num_value" in l and "text_value" not in l for l in schemas)
