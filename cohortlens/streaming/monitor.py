@@ -1,11 +1,11 @@
 """Keep each model's error rates per protected group current while scores arrive.
 
-The stream's state holds the kept score of every (participant, model).  When a
-later one replaces it, the batch carries both: the old score to take back, the new
-one to add.  ``foreachBatch`` adds these changes up per group and writes the whole
-monitor table, one small row per model, attribute and group, into a folder of the
-batch.  A batch that is repeated after a stop finds its folder complete and is
-skipped, so no score is lost or counted twice.
+Every (participant, model) has one kept score, the latest.  ``foreachBatch``
+compares a batch with the scores kept so far, stores those that changed, and adds
+the changes up per group: the old score is taken back, the new one added.  The
+whole monitor table, one small row per model, attribute and group, goes into a
+folder of the batch.  A batch that is repeated after a stop finds its folder
+complete and is skipped, so no score is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ import os
 import uuid
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.rates import ratio
 from ..operators.fairness import unpivot_flags
@@ -26,21 +24,29 @@ from ..sources.tables import SCHEMAS
 
 KEY = ["model", "attribute", "grp"]
 COUNTS = ["n_rows", "positives", "selected", "tp", "fp"]
-_KEPT = "scored_at long, has_score boolean, score double, outcome int"
+#: Every so many batches the kept scores are stored whole, so that few earlier batches are read.
+WHOLE_EVERY = 16
 
 
-def _replaced(key, frames, state):
-    """The change of one participant's kept score: the old one to take back and the new one to add."""
-    old = best = state.get if state.exists else None
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            has = bool(row.has_score)
-            new = (int(row.scored_at), has, float(row.score) if has else 0.0, int(row.outcome))
-            best = new if best is None else max(best, new)
-    if best != old:
-        state.update(best)
-        changes = [(n, *kept[2:]) for n, kept in ((-1, old), (1, best)) if kept is not None and kept[1]]
-        yield pd.DataFrame([(*key, *c) for c in changes], columns=["eid", "model", "change", "score", "outcome"])
+def _kept_folder(table: str, done: str) -> str:
+    """Where a batch whose rates are in folder ``done`` keeps its scores."""
+    return os.path.join(table, "kept", *done.rstrip("/").split("/")[-2:])
+
+
+def _compared(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``(eid, model, old, kept)``: the score kept before the batch, if any, and the one kept after it."""
+    rows = batch.select("eid", "model", F.struct("scored_at", "has_score", "score", "outcome").alias("kept"), F.lit(True).alias("arrived"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select("eid", "model", "kept", F.lit(False).alias("arrived")))
+    return rows.groupBy("eid", "model").agg(F.max(F.when(~F.col("arrived"), F.col("kept"))).alias("old"), F.max("kept").alias("kept"))
+
+
+def _score_changes(compared: DataFrame) -> DataFrame:
+    """``(eid, model, change, score, outcome)``: each replaced score to take back and each new one to add; nulls do not count."""
+    new = F.col("old").isNull() | (F.col("kept") > F.col("old"))
+    both = F.array(*[F.struct(F.lit(n).alias("change"), F.col(c).alias("of")) for n, c in ((-1, "old"), (1, "kept"))])
+    return (compared.where(new).select("eid", "model", F.inline(both)).where("of.has_score")
+            .select("eid", "model", "change", "of.score", "of.outcome"))
 
 
 def _group_changes(changes: DataFrame, flags: DataFrame, names: Sequence[str], threshold: float) -> DataFrame:
@@ -65,11 +71,18 @@ def _update(table: str, flags: DataFrame, names: Sequence[str], threshold: float
         done = _committed(spark, table)
         if batch_id in done:
             return
-        counts = _group_changes(batch, flags, names, threshold)
+        folder = os.path.join(table, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+        kept = _kept_folder(table, folder)
+        whole = max((b for b in done if b % WHOLE_EVERY == 0), default=0)
+        earlier = [_kept_folder(table, path) for b, path in done.items() if b >= whole]
+        compared = _compared(batch, spark.read.parquet(*earlier) if earlier else None)
+        if batch_id % WHOLE_EVERY:
+            compared = compared.where(F.col("old").isNull() | (F.col("kept") > F.col("old")))
+        compared.write.parquet(kept)
+        counts = _group_changes(_score_changes(spark.read.schema(compared.schema).parquet(kept)), flags, names, threshold)
         if done:
             counts = counts.unionByName(spark.read.parquet(done[max(done)]))
-        (counts.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in COUNTS)).where("n_rows > 0").coalesce(1)
-         .write.parquet(os.path.join(table, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")))
+        (counts.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in COUNTS)).where("n_rows > 0").coalesce(1).write.parquet(folder))
     return write
 
 
@@ -82,9 +95,7 @@ def start_monitor(spark: SparkSession, source: str, flags: DataFrame, names: Seq
     scores = reader.parquet(source).select(
         "eid", "model", F.expr("timestampdiff(microsecond, timestamp_ntz'1970-01-01', scored_at)").alias("scored_at"), F.col("score").isNotNull().alias("has_score"),
         F.coalesce("score", F.lit(0.0)).alias("score"), "outcome")
-    changes = scores.groupBy("eid", "model").applyInPandasWithState(
-        _replaced, "eid long, model string, change int, score double, outcome int", _KEPT, "append", GroupStateTimeout.NoTimeout)
-    writer = changes.writeStream.foreachBatch(_update(table, flags, names, threshold)).option("checkpointLocation", checkpoint)
+    writer = scores.writeStream.foreachBatch(_update(table, flags, names, threshold)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 

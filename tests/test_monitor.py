@@ -41,3 +41,20 @@ def test_later_scores_replace_earlier_ones_over_a_stop(spark):
     repeated = spark.createDataFrame([(1, "m", 1, 0.9, 1)], "eid long, model string, change int, score double, outcome int")
     monitor._update(table, flags, ["sex"], 0.5)(repeated, 1)
     assert len(monitor._committed(spark, table)) == 2 and monitor.current_rates(spark, table).count() == 3
+
+
+def test_many_batches_keep_every_score_without_python_tasks(spark, monkeypatch):
+    # Made-up scores over five batches: participant 1 is rescored in each, 2 and 3 only once, early and late.
+    monkeypatch.setattr(monitor, "WHOLE_EVERY", 2)
+    table, flags = tempfile.mkdtemp(prefix="monitor-"), spark.createDataFrame([(1, 1)], "eid long, pa_sex int")
+    write = monitor._update(table, flags, ["sex"], 0.5)
+
+    def scores(rows):
+        return spark.createDataFrame([(e, "m", t, s is not None, s or 0.0, 1) for e, t, s in rows],
+                                     "eid long, model string, scored_at long, has_score boolean, score double, outcome int")
+    for batch in range(5):
+        late = {0: [(2, 0, 0.9)], 4: [(2, -1, 0.1), (3, 4, 0.2)]}.get(batch, [])
+        write(scores([(1, batch, batch / 5), *late]), batch)
+    assert {r.grp: (r.n_rows, r.selection_rate) for r in monitor.current_rates(spark, table).collect()} == {1: (1, 1.0), 0: (2, 0.5)}
+    changes = monitor._score_changes(monitor._compared(scores([(1, 9, None)]), None))
+    assert "Python" not in changes._jdf.queryExecution().toString() and changes.count() == 0
