@@ -125,6 +125,18 @@ def test_decoding_compares_integers_as_numbers(spark):
     assert got == {1: "Male", 2: "Female", 3: "7", 4: None}
 
 
+def test_each_text_is_parsed_once(spark):
+    rows = [(1, 1, "1.5", "Continuous"), (2, 1, "1e999", "Continuous"), (3, 2, "-2.7", "Integer"), (4, 2, None, "Integer"),
+            (5, 3, "2010-02-03", "Date"), (6, 3, "2010", "Date"), (7, 4, "12", "Text")]
+    typed = fl.typed_cells(spark.createDataFrame(rows, "eid long, field_id int, value string, value_type string"))
+    day = dt.date(2010, 2, 3)
+    assert {r.eid: (r.num_value, r.text_value, r.date_value, r.cast_failed) for r in typed.collect()} == {
+        1: (1.5, None, None, False), 2: (None, None, None, True), 3: (-2.0, None, None, False), 4: (None, None, None, False),
+        5: (None, "2010-02-03", day, False), 6: (None, "2010", None, True), 7: (None, "12", None, False)}
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 1 and plan.count("RLIKE(") == 2
+
+
 def test_mode_median_scale_and_one_hot(spark):
     cat = spark.createDataFrame([(1, 1, "b"), (2, 1, "a"), (3, 1, "b"), (4, 1, "a"), (5, 1, None)], "eid long, field_id int, value string")
     assert ft.modes(cat).first()["mode"] == "a"
